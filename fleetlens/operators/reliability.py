@@ -154,7 +154,14 @@ def models_with_baseline(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAU
 
 
 def _report(df: DataFrame, rules, min_drive_days: int, keys: Sequence[str]) -> DataFrame:
-    models = _model_rows(model_aggregate(df, keys), rules, keys)
+    return report_from_aggregate(model_aggregate(df, keys), rules, min_drive_days, keys)
+
+
+def report_from_aggregate(agg: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
+                          min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS, keys: Sequence[str] = ()) -> DataFrame:
+    """The report columns from a :func:`model_aggregate` result, unordered;
+    lets a job aggregate the facts once and derive several outputs."""
+    models = _model_rows(agg, rules, keys)
     mfr = _manufacturer_rows(models, keys)
     kept = models.where(F.col("drive_days") >= F.lit(min_drive_days))
     ranked = rank_by_afr(kept, keys)

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.rules import periods_from_table, rules_from_table
-from fleetlens.operators import breakdowns, fleet, profile, quality, reliability
+from fleetlens.operators import approx, breakdowns, fleet, profile, quality, reliability
+from fleetlens.plans import profile_job
+from fleetlens.scratch import work_dir
+from fleetlens.sinks import report_files
+from fleetlens.sources import archives, listing
 from fleetlens.sources import lines as line_ops
-from fleetlens.sources import listing
 from fleetlens.sources.tables import (
-    DRIVE_STATS, FILE_LISTING, MANUFACTURER_RULES, REPORT_PERIODS,
-    SNAPSHOT_LINES, table,
+    ARCHIVE_FILES, DRIVE_STATS, FILE_LISTING, MANUFACTURER_RULES,
+    REPORT_PERIODS, SNAPSHOT_LINES, table,
 )
 
 
@@ -280,3 +283,86 @@ def directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.file_count(_listing(spark, data_dir))
+
+
+# Written results.
+
+def validate_drive_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rule counts; clean and quarantined rows are written under a
+    fresh folder of the session's checkpoint root."""
+    return quality.validate_drive_days(_drives(spark, data_dir), work_dir(spark, "validated"))
+
+
+def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows, written as a table and read back from it."""
+    path = quality.write_distinct_rows(_drives(spark, data_dir), work_dir(spark, "distinct-rows"))
+    return spark.read.parquet(path)
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report at a 1,000 drive-day threshold written as one CSV file,
+    then read back from it."""
+    report = reliability.reliability_report(_drives(spark, data_dir), _rules(spark, data_dir), 1000)
+    path = report_files.write_report(report, work_dir(spark, "report"), order_by=("afr_rank", "model"))
+    return report_files.read_report(spark, path, report.schema)
+
+
+def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile summary row; every profile result is written as CSV
+    under a fresh folder of the session's checkpoint root."""
+    return profile_job.run_profile(
+        _drives(spark, data_dir), work_dir(spark, "profile"), _periods(spark, data_dir),
+        lines=_lines(spark, data_dir), files=_listing(spark, data_dir))
+
+
+# Zipped archives.
+
+def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, ARCHIVE_FILES)
+
+
+def zip_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.zip_member_listing(_archives(spark, data_dir))
+
+
+def zip_load_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.zip_load_count(_archives(spark, data_dir))
+
+
+def zip_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.zip_model_counts(_archives(spark, data_dir))
+
+
+def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.read_zipped_csv(_archives(spark, data_dir))
+
+
+def zip_union_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.zip_union_load(_archives(spark, data_dir))
+
+
+def reliability_report_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = archives.read_zipped_csv(_archives(spark, data_dir))
+    return reliability.reliability_report(rows, _rules(spark, data_dir))
+
+
+# Approximate and sampled measures.
+
+def approx_unique_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unique_models(_drives(spark, data_dir))
+
+
+def approx_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fleet_size(_drives(spark, data_dir), _rules(spark, data_dir))
+
+
+def approx_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_models(_drives(spark, data_dir))
+
+
+def approx_capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_capacity_quantiles(_drives(spark, data_dir), _rules(spark, data_dir))
+
+
+def sampled_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_afr_by_model(_drives(spark, data_dir))
