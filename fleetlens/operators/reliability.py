@@ -3,10 +3,11 @@
 Every report here is built from one aggregate of the cleaned snapshot rows
 per model (one scan, one shuffle with map-side partial aggregation). The
 manufacturer is derived on the aggregated model rows, since it is a function
-of the model, and manufacturer totals are a second, tiny aggregation of those
-same model rows; Spark reuses the first exchange for both branches. The only
-join attaches manufacturer totals, at most one row per rule plus "Other", so
-it is broadcast with a proven bound.
+of the model, and manufacturer totals are window sums over those same model
+rows, so the facts are read once and no join is needed. For callers holding
+separately computed manufacturer totals, :func:`with_manufacturer_baseline`
+joins them; that side has at most one row per rule plus "Other", so it is
+broadcast with a proven bound.
 """
 
 from __future__ import annotations
@@ -143,14 +144,28 @@ def rank_by_afr(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return models.withColumn("afr_rank", F.rank().over(w))
 
 
+def with_manufacturer_totals(models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Adds each manufacturer's totals over all the given model rows (before
+    any threshold) as window sums, plus share_of_mfr_fleet and
+    afr_vs_mfr_avg. The window reads the per-model aggregate, one row per
+    model, so the facts are scanned once and nothing is joined."""
+    w = Window.partitionBy(*keys, "manufacturer")
+    return (
+        models.withColumn("mfr_drive_days", F.sum("drive_days").over(w).cast("long"))
+        .withColumn("mfr_failures", F.sum("failures").over(w).cast("long"))
+        .withColumn("mfr_afr_percent", round4(afr("mfr_failures", "mfr_drive_days")))
+        .withColumn("share_of_mfr_fleet", fleet_share("drive_days", "mfr_drive_days"))
+        .withColumn("afr_vs_mfr_avg", afr_delta("afr_percent", "mfr_afr_percent"))
+    )
+
+
 def models_with_baseline(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
                          min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS) -> DataFrame:
-    """model_stats rows joined to their manufacturer_stats row (totals over
-    all cleaned rows, threshold ignored), with share and rate difference."""
-    models = _model_rows(model_aggregate(df), rules, ())
+    """model_stats rows with their manufacturer_stats totals (over all
+    cleaned rows, threshold ignored), share and rate difference."""
+    models = with_manufacturer_totals(_model_rows(model_aggregate(df), rules, ()))
     kept = models.where(F.col("drive_days") >= F.lit(min_drive_days))
-    joined = with_manufacturer_baseline(kept, _manufacturer_rows(models, ()))
-    return joined.select(*[c for c in REPORT_COLUMNS if c != "afr_rank"])
+    return kept.select(*[c for c in REPORT_COLUMNS if c != "afr_rank"])
 
 
 def _report(df: DataFrame, rules, min_drive_days: int, keys: Sequence[str]) -> DataFrame:
@@ -161,12 +176,9 @@ def report_from_aggregate(agg: DataFrame, rules: Sequence[tuple[str, str]] = DEF
                           min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS, keys: Sequence[str] = ()) -> DataFrame:
     """The report columns from a :func:`model_aggregate` result, unordered;
     lets a job aggregate the facts once and derive several outputs."""
-    models = _model_rows(agg, rules, keys)
-    mfr = _manufacturer_rows(models, keys)
+    models = with_manufacturer_totals(_model_rows(agg, rules, keys), keys)
     kept = models.where(F.col("drive_days") >= F.lit(min_drive_days))
-    ranked = rank_by_afr(kept, keys)
-    joined = with_manufacturer_baseline(ranked, mfr, keys)
-    return joined.select(*keys, *REPORT_COLUMNS)
+    return rank_by_afr(kept, keys).select(*keys, *REPORT_COLUMNS)
 
 
 def reliability_report(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.rules import periods_from_table, rules_from_table
-from fleetlens.operators import approx, breakdowns, fleet, profile, quality, reliability
+from fleetlens.operators import approx, breakdowns, fleet, profile, quality, reliability, risk
 from fleetlens.plans import profile_job
 from fleetlens.scratch import work_dir
 from fleetlens.sinks import report_files
@@ -366,3 +366,12 @@ def approx_capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_afr_by_model(_drives(spark, data_dir))
+
+
+# Failure risk.
+
+def failure_risk_from_smart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid drive-day scored with its predicted risk of a failure
+    within seven days, from a model trained on 70% of the drives."""
+    scores, _ = risk.failure_risk_from_smart(_drives(spark, data_dir))
+    return scores
