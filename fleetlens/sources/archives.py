@@ -151,3 +151,46 @@ def zip_union_load(archives: DataFrame) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], "model string")
     return union_snapshots(frames)
+
+
+def _members_at_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            with zipfile.ZipFile(_fs_path(path)) as zf:
+                for info in zf.infolist():
+                    if not info.is_dir() and info.filename.endswith(".csv"):
+                        rows.append((path, info.filename))
+        yield pd.DataFrame(rows, columns=["archive", "member"])
+
+
+def _lines_at_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["archive", "member", "line_no", "line"]
+    for pdf in batches:
+        for path, member in zip(pdf["archive"], pdf["member"]):
+            buf = []
+            with zipfile.ZipFile(_fs_path(path)) as zf, zf.open(member) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                for no, line in enumerate(text, start=1):
+                    buf.append((path, member, no, line.rstrip("\n")))
+                    if len(buf) >= LINES_PER_BATCH:
+                        yield pd.DataFrame(buf, columns=cols)
+                        buf = []
+            if buf:
+                yield pd.DataFrame(buf, columns=cols)
+
+
+def _fs_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def zip_lines_at_paths(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """As :func:`zip_lines` for archives on a file system every executor
+    mounts (``paths`` has a ``path`` column). Only the central directories
+    are read to list the CSV members; the (archive, member) pairs are then
+    spread over tasks, and each task opens just its member, so a large
+    archive is unpacked by many tasks and never held in memory whole."""
+    ship_package(spark)
+    members = paths.select("path").mapInPandas(_members_at_paths, "archive string, member string")
+    spread = members.repartition(spark.sparkContext.defaultParallelism, "archive", "member")
+    return spread.mapInPandas(_lines_at_paths, LINE_SCHEMA)

@@ -148,3 +148,15 @@ def test_stray_headers_and_counts(spark):
     assert groups == {"h1,h2": (2, 2)}
     cols = line_ops.schema_columns(line_ops.file_headers(lines)).where(F.col("file_path") == "g").collect()
     assert [(r["position"], r["name"]) for r in cols] == [(1, "h1"), (2, "h2")]
+
+
+def test_zip_members_opened_by_path(spark, scratch):
+    make_zip(os.path.join(scratch, "q1.zip"))
+    make_zip(os.path.join(scratch, "q2.zip"))
+    paths = spark.createDataFrame([(os.path.join(scratch, "q1.zip"),), (os.path.join(scratch, "q2.zip"),)], "path string")
+    by_path = archives.zip_lines_at_paths(spark, paths)
+    in_rows = archives.zip_lines(archives.read_archives(spark, scratch))
+    strip = F.regexp_replace("archive", "^file:", "")
+    a = sorted(tuple(r) for r in by_path.select(strip.alias("a"), "member", "line_no", "line").collect())
+    b = sorted(tuple(r) for r in in_rows.select(strip.alias("a"), "member", "line_no", "line").collect())
+    assert a == b and len(a) == 14
