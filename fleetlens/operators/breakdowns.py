@@ -54,46 +54,51 @@ def afr_by_datacenter(df: DataFrame) -> DataFrame:
     )
 
 
-def _by_model_then_manufacturer(df: DataFrame, rules, keys: list) -> DataFrame:
-    per_model = _clean(df).groupBy("model", *keys).agg(*_rate_columns())
-    return (
-        per_model.groupBy(manufacturer("model", rules).alias("manufacturer"), *keys)
-        .agg(F.sum("drive_days").cast("long").alias("drive_days"),
-             F.sum("failures").cast("long").alias("failures"))
-        .withColumn("afr_percent", afr("failures", "drive_days"))
-    )
+def _per_model_day(df: DataFrame) -> DataFrame:
+    """Cleaned rows counted per (model, date text): dates are then parsed
+    and labelled once per group instead of once per row."""
+    return _clean(df).groupBy("model", "date").agg(*_rate_columns())
+
+
+def _model_quarter(df: DataFrame, periods) -> DataFrame:
+    per_day = _per_model_day(df)
+    return per_day.groupBy("model", period_label_of_date(date_of(per_day), periods).alias("quarter")).agg(
+        F.sum("drive_days").cast("long").alias("drive_days"), F.sum("failures").cast("long").alias("failures"))
 
 
 def afr_by_manufacturer_quarter(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
                                 periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
     """Per manufacturer and reporting quarter (``other`` outside the ranges)."""
-    labelled = df.withColumn("quarter", period_label_of_date(date_of(df), periods))
-    out = _by_model_then_manufacturer(labelled, rules, ["quarter"])
+    per = _model_quarter(df, periods)
+    out = (
+        per.groupBy(manufacturer("model", rules).alias("manufacturer"), "quarter")
+        .agg(F.sum("drive_days").cast("long").alias("drive_days"), F.sum("failures").cast("long").alias("failures"))
+        .withColumn("afr_percent", afr("failures", "drive_days"))
+    )
     return out.select("manufacturer", "quarter", "drive_days", "failures", "afr_percent")
 
 
 def afr_by_model_quarter(df: DataFrame, periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
     """Per exact model text and reporting quarter, no threshold."""
-    return (
-        _clean(df).groupBy("model", period_label_of_date(date_of(df), periods).alias("quarter"))
-        .agg(*_rate_columns())
-        .withColumn("afr_percent", afr("failures", "drive_days"))
-    )
+    return _model_quarter(df, periods).withColumn("afr_percent", afr("failures", "drive_days"))
 
 
 def monthly_afr_by_manufacturer(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
     """Per manufacturer and calendar month (YYYY-MM) of rows with a valid date."""
-    dated = df.withColumn("month", F.date_format(date_of(df), "yyyy-MM")).where(F.col("month").isNotNull())
-    out = _by_model_then_manufacturer(dated, rules, ["month"])
+    per_day = _per_model_day(df)
+    dated = per_day.withColumn("month", F.date_format(date_of(per_day), "yyyy-MM")).where(F.col("month").isNotNull())
+    out = (
+        dated.groupBy(manufacturer("model", rules).alias("manufacturer"), "month")
+        .agg(F.sum("drive_days").cast("long").alias("drive_days"), F.sum("failures").cast("long").alias("failures"))
+        .withColumn("afr_percent", afr("failures", "drive_days"))
+    )
     return out.select("manufacturer", "month", "drive_days", "failures", "afr_percent")
 
 
 def _two_quarters(df: DataFrame, periods) -> DataFrame:
     """Per model, drive-days and failures in each of the two quarters, by
     conditional aggregation in one grouping (no join of the quarters)."""
-    q = period_label_of_date(date_of(df), periods)
-    per = _clean(df).groupBy("model", q.alias("quarter")).agg(*_rate_columns()) \
-        .where(F.col("quarter").isin(FIRST_QUARTER, SECOND_QUARTER))
+    per = _model_quarter(df, periods).where(F.col("quarter").isin(FIRST_QUARTER, SECOND_QUARTER))
 
     def pick(col: str, label: str):
         return F.sum(F.when(F.col("quarter") == label, F.col(col))).cast("long")

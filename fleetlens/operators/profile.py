@@ -79,10 +79,13 @@ def failure_rate_by_model(df: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE
 
 def failure_rate_by_quarter(df: DataFrame, periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
     """Per reporting-quarter label (``other`` for every row outside the
-    ranges, invalid dates included): drive_days, failures, unrounded rate."""
+    ranges, invalid dates included): drive_days, failures, unrounded rate.
+    Rows are counted per date text first and labelled per distinct date."""
+    per_day = df.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"), failures_sum_or_zero("failure").alias("failure_sum"))
     return (
-        df.groupBy(period_label_of_date(date_of(df), periods).alias("quarter"))
-        .agg(F.count(F.lit(1)).alias("drive_days"), failures_sum_or_zero("failure").alias("failures"))
+        per_day.groupBy(period_label_of_date(date_of(per_day), periods).alias("quarter"))
+        .agg(F.sum("rows").cast("long").alias("drive_days"), F.sum("failure_sum").cast("long").alias("failures"))
         .withColumn("annualized_failure_rate_percent", afr("failures", "drive_days"))
     )
 
@@ -161,17 +164,23 @@ def manufacturer_of_model(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFA
 
 def profile_aggregate(df: DataFrame, periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
     """One small aggregate that the whole profile is derived from: rows per
-    (model, capacity, period), with failure-flag and capacity totals. Its
-    size is bounded by models x capacities x periods, not by the rows."""
-    return df.groupBy(
-        blank_as_null("model").alias("model"),
-        F.col("capacity_bytes"),
-        period_label_of_date(date_of(df), periods).alias("quarter"),
+    (model, capacity, period), with failure-flag totals. Rows are first
+    grouped by their date text, so dates are labelled per group; the size is
+    bounded by models x capacities x periods, not by the rows."""
+    per_day = df.groupBy(
+        blank_as_null("model").alias("model"), F.col("capacity_bytes"), F.col("date"),
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_failure("failure")).alias("failure_rows"),
         failures_sum_or_zero("failure").alias("failure_sum"),
     )
+    return per_day.groupBy(
+        "model", "capacity_bytes", period_label_of_date(date_of(per_day), periods).alias("quarter"),
+    ).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("failure_rows").cast("long").alias("failure_rows"),
+        F.sum("failure_sum").cast("long").alias("failure_sum"),
+    )
 
 
 def profile_summary(agg: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE_DAYS) -> DataFrame:

@@ -198,10 +198,19 @@ def reliability_report_by_quarter(df: DataFrame, rules: Sequence[tuple[str, str]
                                   periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS,
                                   min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS) -> DataFrame:
     """The reliability report computed separately for each reporting quarter;
-    rows outside every quarter are left out."""
-    labelled = df.withColumn("quarter", period_label_of_date(date_of(df), periods)) \
+    rows outside every quarter are left out. Rows are first aggregated per
+    (date text, model), so the date is parsed and labelled once per group,
+    not once per row."""
+    per_day = model_aggregate(df, ("date",))
+    labelled = per_day.withColumn("quarter", period_label_of_date(date_of(per_day), periods)) \
         .where(F.col("quarter") != F.lit(OTHER_PERIOD))
-    return _report(labelled, rules, min_drive_days, ("quarter",)).orderBy("quarter", "afr_rank", "model")
+    agg = labelled.groupBy("quarter", "model").agg(
+        F.sum("drive_days").cast("long").alias("drive_days"),
+        F.sum("failures").cast("long").alias("failures"),
+        F.sum("_cap_sum").alias("_cap_sum"),
+        F.sum("_cap_n").cast("long").alias("_cap_n"),
+    )
+    return report_from_aggregate(agg, rules, min_drive_days, ("quarter",)).orderBy("quarter", "afr_rank", "model")
 
 
 def manufacturer_ranking(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
