@@ -48,22 +48,35 @@ def write_distinct_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def row_fingerprint(df: DataFrame):
+    """A 96-bit fingerprint of the whole row: two independent hashes over
+    every column together with its null flag, so rows that differ only in
+    which column is null still differ."""
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+
+
 def duplicate_drive_days(df: DataFrame) -> DataFrame:
     """(date text, serial) groups holding two or more rows, with the number
-    of distinct whole rows and whether the copies disagree on failure. Exact
-    copies are folded first, so the second grouping reads far fewer rows."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    of distinct whole rows and whether the copies disagree on failure. Only
+    the key, the failure flag and a whole-row fingerprint are shuffled, once,
+    keyed by (date, serial); the fingerprint stands for the row in the
+    distinct count."""
+    keyed = df.select("date", "serial_number", "failure", row_fingerprint(df).alias("_row"))
     return (
-        distinct_rows.groupBy("date", "serial_number")
+        keyed.groupBy("date", "serial_number")
         .agg(
-            F.sum("_copies").cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            (F.max((F.col("failure") == 1).cast("int")) == 1).alias("_has1"),
-            (F.max((F.col("failure") == 0).cast("int")) == 1).alias("_has0"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("_row").alias("distinct_rows"),
+            F.max((F.col("failure") == 1).cast("int")).alias("_has1"),
+            F.max((F.col("failure") == 0).cast("int")).alias("_has0"),
         )
         .where(F.col("rows") >= 2)
         .select("date", "serial_number", "rows", "distinct_rows",
-                (F.coalesce("_has1", F.lit(False)) & F.coalesce("_has0", F.lit(False))).alias("failure_conflict"))
+                (F.coalesce(F.col("_has1") == 1, F.lit(False)) & F.coalesce(F.col("_has0") == 1, F.lit(False)))
+                .alias("failure_conflict"))
     )
 
 

@@ -30,6 +30,22 @@ ALIGNED_COLUMNS = (
 )
 
 
+def read_text_lines(spark, paths, root: str | None = None) -> DataFrame:
+    """Reads text files into a lines table (``file_path``, 1-based
+    ``line_no``, ``line`` without its line feed; a carriage return stays).
+    Each file is read whole by one task and split on the JVM, so line
+    numbers are exact; daily files are far below the 2 GiB row limit. With
+    ``root``, ``file_path`` is made relative to it."""
+    files = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=True)
+    path = F.col("_metadata.file_path")
+    if root:
+        path = F.element_at(F.split(path, "\\Q" + root.rstrip("/") + "/\\E", -1), -1)
+    parts = F.split(F.col("value"), "\n", -1)
+    body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return files.select(path.alias("file_path"), F.posexplode(body).alias("pos", "line")).select(
+        "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The header (line 1, one trailing carriage return removed) of every
     file; a file holding only its header still has a row."""
