@@ -20,16 +20,22 @@ from fleetlens.operators.reliability import date_of
 
 def daily_fleet_counts(df: DataFrame) -> DataFrame:
     """Per valid snapshot day: rows, distinct drives, failure rows and
-    distinct failed drives, ordered by date."""
-    d = df.select(date_of(df).alias("date"), "serial_number", is_failure("failure").alias("failed")) \
+    distinct failed drives, ordered by date. Rows are folded per (day,
+    drive) first, so both distinct counts become plain counts of that
+    narrow aggregate: two grouping stages, no row duplication."""
+    per_drive = (
+        df.select(date_of(df).alias("date"), "serial_number", is_failure("failure").alias("failed"))
         .where(F.col("date").isNotNull())
+        .groupBy("date", "serial_number")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("failed").alias("failures"))
+    )
     return (
-        d.groupBy("date")
+        per_drive.groupBy("date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("serial_number").alias("drives"),
-            F.count_if("failed").alias("failures"),
-            F.count_distinct(F.when(F.col("failed"), F.col("serial_number"))).alias("failed_drives"),
+            F.sum("rows").cast("long").alias("rows"),
+            F.count(F.lit(1)).alias("drives"),
+            F.sum("failures").cast("long").alias("failures"),
+            F.count_if(F.col("failures") > 0).alias("failed_drives"),
         )
         .orderBy("date")
     )

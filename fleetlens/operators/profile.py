@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
-    afr, blank_as_null, exact_sum, failures_sum_or_zero, is_failure,
+    afr, blank_as_null, exact_sum, failures_sum_or_zero, is_failure, to_terabytes,
 )
 from fleetlens.functions.rules import (
     DEFAULT_PERIODS, DEFAULT_RULES, manufacturer, period_label_of_date,
 )
-from fleetlens.operators.reliability import date_of
+from fleetlens.operators.reliability import date_of, order_by_rate
 
 PROFILE_MIN_DRIVE_DAYS = 100_000
 DEFAULT_K = 20
@@ -59,8 +59,8 @@ def average_capacity(df: DataFrame) -> DataFrame:
         exact_sum(F.coalesce(F.col("capacity_bytes"), F.lit(0).cast("long"))).alias("_sum"),
     ).select(
         "rows",
-        F.try_divide(F.try_divide(F.col("_sum").cast("double"), F.col("rows").cast("double")),
-                     F.lit(1e12)).alias("average_capacity_tb"),
+        to_terabytes(F.try_divide(F.col("_sum").cast("double"), F.col("rows").cast("double")))
+        .alias("average_capacity_tb"),
     )
 
 
@@ -73,7 +73,7 @@ def failure_rate_by_model(df: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE
         .agg(F.count(F.lit(1)).alias("drive_days"), failures_sum_or_zero("failure").alias("failures"))
         .where(F.col("drive_days") >= F.lit(min_drive_days))
         .withColumn("annualized_failure_rate_percent", afr("failures", "drive_days"))
-        .orderBy(F.col("annualized_failure_rate_percent").desc_nulls_last(), F.col("model").asc_nulls_first())
+        .transform(lambda d: order_by_rate(d, "annualized_failure_rate_percent"))
     )
 
 

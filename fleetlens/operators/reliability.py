@@ -110,12 +110,23 @@ def _manufacturer_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def min_exposure(df: DataFrame, min_drive_days: int, col: str = "drive_days") -> DataFrame:
+    """Keeps aggregated rows with at least ``min_drive_days`` drive-days
+    (inclusive); applied after aggregation, never to the facts."""
+    return df.where(F.col(col) >= F.lit(min_drive_days))
+
+
+def order_by_rate(df: DataFrame, rate: str = "afr_percent", key: str = "model") -> DataFrame:
+    """Full order by rate, highest first (null rates last), then by key."""
+    return df.orderBy(F.col(rate).desc_nulls_last(), F.col(key).asc_nulls_first())
+
+
 def model_stats(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
                 min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS) -> DataFrame:
     """Per manufacturer and model with at least ``min_drive_days`` drive-days:
     drive_days, failures, avg_capacity_bytes and afr_percent (rounded)."""
     models = _model_rows(model_aggregate(df), rules, ())
-    return models.where(F.col("drive_days") >= F.lit(min_drive_days))
+    return min_exposure(models, min_drive_days)
 
 
 def manufacturer_stats(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
@@ -164,7 +175,7 @@ def models_with_baseline(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAU
     """model_stats rows with their manufacturer_stats totals (over all
     cleaned rows, threshold ignored), share and rate difference."""
     models = with_manufacturer_totals(_model_rows(model_aggregate(df), rules, ()))
-    kept = models.where(F.col("drive_days") >= F.lit(min_drive_days))
+    kept = min_exposure(models, min_drive_days)
     return kept.select(*[c for c in REPORT_COLUMNS if c != "afr_rank"])
 
 
@@ -177,7 +188,7 @@ def report_from_aggregate(agg: DataFrame, rules: Sequence[tuple[str, str]] = DEF
     """The report columns from a :func:`model_aggregate` result, unordered;
     lets a job aggregate the facts once and derive several outputs."""
     models = with_manufacturer_totals(_model_rows(agg, rules, keys), keys)
-    kept = models.where(F.col("drive_days") >= F.lit(min_drive_days))
+    kept = min_exposure(models, min_drive_days)
     return rank_by_afr(kept, keys).select(*keys, *REPORT_COLUMNS)
 
 

@@ -160,3 +160,25 @@ def test_zip_members_opened_by_path(spark, scratch):
     a = sorted(tuple(r) for r in by_path.select(strip.alias("a"), "member", "line_no", "line").collect())
     b = sorted(tuple(r) for r in in_rows.select(strip.alias("a"), "member", "line_no", "line").collect())
     assert a == b and len(a) == 14
+
+
+def test_zipped_equals_unzipped(spark, scratch):
+    # Made-up daily files, written both as plain files and inside one archive.
+    days = {
+        "data_Q3_2025/2025-07-01.csv": [WIDE_HEADER, wide("2025-07-01", "S1", '"ST, 8"', "8000", "1"),
+                                        "", wide("2025-07-01", "S2", "WDC W", "x", "0")],
+        "data_Q3_2025/more/2025-07-02.csv": [WIDE_HEADER, wide("2025-07-02", "S3", "", "-1", ""), WIDE_HEADER],
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, lines in days.items():
+            write_file(os.path.join(scratch, "plain", name), lines)
+            zf.writestr(name, "".join(line + "\r\n" for line in lines))
+    os.makedirs(os.path.join(scratch, "zips"))
+    with open(os.path.join(scratch, "zips", "q3.zip"), "wb") as fh:
+        fh.write(buf.getvalue())
+    plain = csv_files.read_csv_tree(spark, os.path.join(scratch, "plain")).drop("file_path")
+    zipped = archives.read_zipped_csv(archives.read_archives(spark, os.path.join(scratch, "zips")))
+    a = sorted((tuple(r) for r in plain.collect()), key=repr)
+    b = sorted((tuple(r) for r in zipped.drop("archive", "member").collect()), key=repr)
+    assert a == b and len(a) == 4
