@@ -21,6 +21,9 @@ FAILURE_LINE_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1,"
 # The same test, also accepting the flag at the end of the line.
 FAILURE_FIELD_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1(,|\r|$)"
 
+# Header layouts are configuration-sized; more than this is a data error.
+MAX_LAYOUTS = 1000
+
 # Columns aligned by header name in :func:`align_lines_by_header`, with types.
 ALIGNED_COLUMNS = (
     ("date", "date"), ("serial_number", "string"), ("model", "string"),
@@ -69,19 +72,50 @@ def header_groups(lines: DataFrame) -> DataFrame:
     )
 
 
+# Per-file header keys are broadcast only up to this many files; beyond it
+# the join is left to a shuffle (sort-merge, with adaptive skew splitting).
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def _fingerprint(text):
+    """Length and two independent hashes of a text: equal fingerprints mean
+    equal texts except with probability around 2**-96 per comparison."""
+    return F.struct(F.length(text).alias("n"), F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
+
+
+def header_keys(lines: DataFrame) -> DataFrame:
+    """One narrow row per file: its header's fingerprint and field count
+    (no header text), small enough to broadcast for very many files."""
+    return file_headers(lines).select(
+        "file_path",
+        _fingerprint(F.col("header")).alias("header_fp"),
+        F.size(F.split("header", ",", -1)).cast("int").alias("expected"),
+    )
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """``small`` with a broadcast hint when it holds at most ``max_rows``
+    rows (counted, not estimated); otherwise unchanged, so the join shuffles."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's first, carriage return removed, with the
-    file's header attached (as ``header``)."""
+    file's header fingerprint and field count attached. The per-file keys
+    are narrow and broadcast under a counted bound, so the lines themselves
+    are not shuffled."""
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text"))
-    return body.join(file_headers(lines), "file_path", "left")
+    return body.join(sized_broadcast(header_keys(lines)), "file_path", "left")
 
 
 def stray_header_lines(lines: DataFrame) -> DataFrame:
     """Lines after line 1 equal to their file's header (exact text, trailing
-    carriage returns removed). The join is keyed on the file and the text
-    itself, so only candidate lines meet their header."""
-    body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("header"))
-    return body.join(file_headers(lines), ["file_path", "header"], "inner").select("file_path", "line_no")
+    carriage returns removed), found by fingerprint: same length and both
+    hashes equal."""
+    joined = data_lines(lines)
+    return joined.where(_fingerprint(F.col("text")) == F.col("header_fp")).select("file_path", "line_no")
 
 
 def csv_field_count(text):
@@ -98,7 +132,7 @@ def malformed_csv_lines(lines: DataFrame) -> DataFrame:
     return joined.select(
         "file_path", "line_no",
         csv_field_count(F.col("text")).cast("int").alias("fields"),
-        F.size(F.split("header", ",", -1)).cast("int").alias("expected"),
+        "expected",
     ).where(F.col("fields") != F.col("expected"))
 
 
@@ -109,7 +143,7 @@ def text_row_count(lines: DataFrame) -> DataFrame:
     return joined.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("text") == "").alias("blank_lines"),
-        F.count_if(F.col("text") == F.col("header")).alias("header_repeats"),
+        F.count_if(_fingerprint(F.col("text")) == F.col("header_fp")).alias("header_repeats"),
     )
 
 
@@ -127,24 +161,34 @@ def matching_lines(lines: DataFrame, pattern: str = FAILURE_LINE_PATTERN) -> Dat
     return lines.where(F.col("line").rlike(pattern)).select("file_path", "line_no", "line")
 
 
-def _widest_header(lines: DataFrame) -> int:
-    widest = file_headers(lines).agg(F.max(F.size(F.split("header", ",", -1)))).first()[0]
-    return int(widest or 1)
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """Distinct header layouts: ``layout`` (a 64-bit id of the header text)
+    and the field names. Layouts are few, whatever the number of files."""
+    return file_headers(lines).select("header").distinct().select(
+        F.xxhash64("header").alias("layout"), F.split("header", ",", -1).alias("_names"))
 
 
 def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFrame:
     """Parses every non-empty data line as CSV and takes each output column
     from the field under the same name in that file's header; a name absent
     from the header gives null. Files whose columns differ in order or
-    presence line up by name, in one pass over the lines."""
-    width = _widest_header(lines)
+    presence line up by name, in one pass over the lines: each line meets a
+    narrow per-file layout id, then the few layouts' field names."""
+    layouts = header_layouts(lines)
+    bound = layouts.limit(MAX_LAYOUTS + 1).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_names")).alias("w")).first()
+    if bound["n"] > MAX_LAYOUTS:
+        raise ValueError(f"more than {MAX_LAYOUTS} header layouts")
+    width = int(bound["w"] or 1)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    joined = data_lines(lines).where(F.col("text") != "")
-    names = F.split("header", ",", -1)
+    file_layout = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
+    body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")) \
+        .where(F.col("text") != "")
+    joined = body.join(sized_broadcast(file_layout), "file_path", "left") \
+        .join(F.broadcast(layouts), "layout", "left")
     parsed = joined.select(
         "file_path", "line_no",
         F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE"}).alias("_r"),
-        names.alias("_names"),
+        "_names",
     ).select(
         "file_path", "line_no",
         F.array(*[F.col("_r").getField(f"c{i}") for i in range(width)]).alias("_fields"),
