@@ -5,9 +5,10 @@ output folder: row count, distinct models, failure count, average capacity,
 top 20 models and capacities, failure rate by model and by quarter, head and
 tail samples, dataset sizes, file count, headers and the column list.
 
-The snapshot rows are scanned twice in all: once into a small aggregate per
+The result files are written by concurrent jobs. The snapshot rows are
+scanned three times in all: once into a small aggregate per
 (model, capacity, quarter) that every count, rate and top-k result is derived
-from, and once for the two samples (a bounded top-k). The aggregate is
+from, and once for each of the two samples (a bounded top-k). The aggregate is
 written under the output folder and read back, so later results never go
 back to the facts and survive the loss of executors.
 """
@@ -16,8 +17,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import afr
@@ -28,6 +30,10 @@ from fleetlens.sources import lines as line_ops
 from fleetlens.sources import listing
 
 
+# Result files written at the same time.
+WRITE_THREADS = 4
+
+
 def _rate_table(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.agg(
         F.sum("rows").cast("long").alias("drive_days"),
@@ -48,8 +54,10 @@ def run_profile(drives: DataFrame, output: str,
     profile.profile_aggregate(drives, periods).write.mode("overwrite").parquet(agg_path)
     agg = spark.read.parquet(agg_path)
 
-    def out(name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
-        write_report(df, os.path.join(output, name), order_by=order)
+    writes: list[tuple[str, DataFrame, Sequence]] = []
+
+    def out(name: str, df: DataFrame, order: Sequence = ()) -> None:
+        writes.append((name, df, order))
 
     summary = profile.profile_summary(agg, min_drive_days)
     out("row_count", summary.select("rows"))
@@ -74,4 +82,10 @@ def run_profile(drives: DataFrame, output: str,
         headers = line_ops.file_headers(lines)
         out("header", headers, ("file_path",))
         out("schema_columns", line_ops.schema_columns(headers), ("file_path", "position"))
+    # The results are small and independent: submit their jobs concurrently
+    # so the cluster runs them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        done = [pool.submit(write_report, df, os.path.join(output, name), order) for name, df, order in writes]
+        for job in done:
+            job.result()
     return summary
