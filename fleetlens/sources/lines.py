@@ -49,6 +49,32 @@ def read_text_lines(spark, paths, root: str | None = None) -> DataFrame:
         "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def _first_lines(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            with open(local, "rb") as fh:
+                first = fh.readline()
+            text = first.decode("utf-8", errors="replace").rstrip("\n")
+            out.append((path, text[:-1] if text.endswith("\r") else text))
+        yield pd.DataFrame(out, columns=["file_path", "header"])
+
+
+def read_file_headers(files: DataFrame) -> DataFrame:
+    """The header line (carriage return removed) of every file in a
+    listing (``path`` column) on a file system every executor mounts. Each
+    task opens its share of the files and reads one line of each, so the
+    file bodies are never read."""
+    from fleetlens.session import ship_package
+
+    ship_package(files.sparkSession)
+    spread = files.select("path").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(_first_lines, "file_path string, header string")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The header (line 1, one trailing carriage return removed) of every
     file; a file holding only its header still has a row."""

@@ -182,3 +182,14 @@ def test_zipped_equals_unzipped(spark, scratch):
     a = sorted((tuple(r) for r in plain.collect()), key=repr)
     b = sorted((tuple(r) for r in zipped.drop("archive", "member").collect()), key=repr)
     assert a == b and len(a) == 4
+
+
+def test_headers_read_from_files(spark, scratch):
+    write_file(os.path.join(scratch, "q1_2026", "a.csv"), ["h1,h2", "1,2"])
+    write_file(os.path.join(scratch, "q1_2026", "b.csv"), ["h2,h1"], end="\n")
+    listed = listing.list_files(spark, scratch)
+    got = {os.path.basename(r["file_path"]): r["header"] for r in line_ops.read_file_headers(listed).collect()}
+    assert got == {"a.csv": "h1,h2", "b.csv": "h2,h1"}
+    lines = line_ops.read_text_lines(spark, os.path.join(scratch, "q1_2026", "*.csv"), root=scratch)
+    assert {tuple(r) for r in lines.collect()} == {("q1_2026/a.csv", 1, "h1,h2\r"), ("q1_2026/a.csv", 2, "1,2\r"),
+                                                   ("q1_2026/b.csv", 1, "h2,h1")}
