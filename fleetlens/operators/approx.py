@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import afr, failures_sum_or_zero, has_model
@@ -42,14 +42,14 @@ def approx_fleet_size(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_
 
 def approx_top_models(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Models holding at least ``share`` of all rows, with their row counts.
-    The total is summed over the per-model counts (one row per model), so
-    the facts are read once."""
-    counts = df.groupBy(F.when(has_model("model"), F.col("model")).alias("model")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    The row total is counted first (for Parquet, mostly from file footers)
+    and the per-model counts are filtered against it as a constant, so no
+    task ever holds all the model groups."""
+    total = df.count()
     return (
-        counts.withColumn("_n", total)
-        .where(F.col("model").isNotNull() & (F.col("rows") >= F.lit(share) * F.col("_n")))
+        df.where(has_model("model"))
+        .groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") >= F.lit(share * total))
         .select("model", F.col("rows").cast("double").alias("est_rows"))
     )
 
