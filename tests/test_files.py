@@ -27,6 +27,8 @@ def write_file(path, lines, end="\r\n"):
 
 
 def test_wide_crlf_file(spark, scratch):
+    # Made-up file: a quoted comma, a non-numeric capacity, a blank line, a
+    # slash-written date and a repeated header.
     path = os.path.join(scratch, "q3_2025", "data_Q3_2025", "2025-07-01.csv")
     write_file(path, [
         WIDE_HEADER,
@@ -55,6 +57,7 @@ def test_csv_tree_reads_overlapping_roots_once(spark, scratch):
 
 
 def test_lines_align_by_header_name(spark):
+    # Made-up files whose headers differ in order and presence.
     rows = [
         ("f1.csv", 1, "date,serial_number,model,capacity_bytes,failure,datacenter\r"),
         ("f1.csv", 2, '2025-07-01,S1,"A,B",10,1,dc1\r'),
@@ -80,6 +83,8 @@ def test_union_by_name_widens_mixed_types(spark):
 
 
 def make_zip(path):
+    """Writes a made-up archive: two daily members (one nested deeper), a
+    header-only member, a folder entry and a non-CSV note."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("data_Q1_2026/", "")
@@ -107,6 +112,8 @@ def test_zip_archives(spark, scratch):
 
 
 def test_listing_sizes(spark):
+    # Made-up listing: markers, a hidden checksum, an empty file, a file
+    # outside every root and one in a folder too deep for the default.
     files = [
         ("/m/r/q3_2025/data/a.csv", 100), ("/m/r/q3_2025/data/b.csv", 50),
         ("/m/r/q3_2025/data/_SUCCESS", 0), ("/m/r/q3_2025/data/.a.csv.crc", 8),
@@ -140,6 +147,7 @@ def test_write_report_overwrites_one_file(spark, scratch):
 
 
 def test_stray_headers_and_counts(spark):
+    # Made-up lines with a repeated header and a blank line.
     rows = [("f", 1, "h1,h2\r"), ("f", 2, "1,2\r"), ("f", 3, "h1,h2\r"), ("f", 4, "\r"), ("g", 1, "h1,h2")]
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     assert [tuple(r) for r in line_ops.stray_header_lines(lines).collect()] == [("f", 3)]
