@@ -114,39 +114,42 @@ def leading_columns(df: DataFrame, n: int = 5) -> DataFrame:
     return df.select(*df.columns[:n])
 
 
-def _sample_keys(descending: bool) -> list[Column]:
-    keys = ["serial_number", "model", "capacity_bytes", "failure"]
+SAMPLE_ORDER = ("serial_number", "model", "capacity_bytes", "failure")
+
+
+def _sample_keys(descending: bool, keys: Sequence[str] = SAMPLE_ORDER) -> list[Column]:
     if descending:
         return [F.col(k).desc_nulls_last() for k in keys]
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
-def head_sample(df: DataFrame, n: int = 5) -> DataFrame:
+def head_sample(df: DataFrame, n: int = 5, order_by: Sequence[str] = SAMPLE_ORDER) -> DataFrame:
     """The first ``n`` rows of the earliest valid snapshot day, ordered by
     serial_number, model, capacity_bytes, failure (nulls first), with the
     date as text. One bounded top-k pass: the first ``n`` rows by (day, keys)
-    are taken and only those on the earliest day kept."""
-    return _edge_sample(df, n, descending=False)
+    are taken and only those on the earliest day kept. ``order_by`` sets
+    the order within the day."""
+    return _edge_sample(df, n, descending=False, keys=order_by)
 
 
-def tail_sample(df: DataFrame, n: int = 5) -> DataFrame:
+def tail_sample(df: DataFrame, n: int = 5, order_by: Sequence[str] = SAMPLE_ORDER) -> DataFrame:
     """The last ``n`` rows of the latest valid snapshot day in that order,
     returned in forward order."""
-    return _edge_sample(df, n, descending=True)
+    return _edge_sample(df, n, descending=True, keys=order_by)
 
 
-def _edge_sample(df: DataFrame, n: int, descending: bool) -> DataFrame:
+def _edge_sample(df: DataFrame, n: int, descending: bool, keys: Sequence[str] = SAMPLE_ORDER) -> DataFrame:
     day = date_of(df).alias("_day")
     rows = df.select(day, *SAMPLE_COLUMNS).where(F.col("_day").isNotNull())
     day_order = F.col("_day").desc() if descending else F.col("_day").asc()
-    top = rows.orderBy(day_order, *_sample_keys(descending)).limit(n)
+    top = rows.orderBy(day_order, *_sample_keys(descending, keys)).limit(n)
     edge = F.max("_day") if descending else F.min("_day")
     top = top.withColumn("_edge", edge.over(Window.partitionBy()))
     kept = top.where(F.col("_day") == F.col("_edge"))
     return kept.select(
         F.date_format("_day", "yyyy-MM-dd").alias("date"),
         "serial_number", "model", "capacity_bytes", F.col("failure").cast("int").alias("failure"),
-    ).orderBy(*_sample_keys(False))
+    ).orderBy(*_sample_keys(False, keys))
 
 
 def period_of_date(df: DataFrame, periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
