@@ -44,7 +44,9 @@ def daily_fleet_counts(df: DataFrame) -> DataFrame:
 def drive_history(df: DataFrame) -> DataFrame:
     """One row per serial number: first and last valid day, distinct valid
     days, rows, whether it ever failed, its first failure day and how many
-    distinct non-empty model texts it reported."""
+    distinct non-empty model texts it reported. The distinct days and model
+    texts are gathered as per-drive sets, bounded by the days a drive is
+    observed, which avoids duplicating every row for two distinct counts."""
     d = df.select(
         "serial_number",
         date_of(df).alias("day"),
@@ -54,11 +56,11 @@ def drive_history(df: DataFrame) -> DataFrame:
     return d.groupBy("serial_number").agg(
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
-        F.count_distinct("day").alias("days_observed"),
+        F.size(F.collect_set("day")).cast("long").alias("days_observed"),
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.max("failed"), F.lit(False)).alias("failed"),
         F.min(F.when(F.col("failed"), F.col("day"))).alias("first_failure_date"),
-        F.count_distinct("model").alias("model_texts"),
+        F.size(F.collect_set("model")).cast("long").alias("model_texts"),
     )
 
 
