@@ -18,7 +18,7 @@ from fleetlens.functions.columns import (
     afr, blank_as_null, exact_sum, failures_sum_or_zero, is_failure, to_terabytes,
 )
 from fleetlens.functions.rules import (
-    DEFAULT_PERIODS, DEFAULT_RULES, manufacturer, period_label_of_date,
+    DEFAULT_PERIODS, DEFAULT_RULES, OTHER_PERIOD, manufacturer, period_label_of_date,
 )
 from fleetlens.operators.reliability import date_of, order_by_rate
 
@@ -186,9 +186,12 @@ def profile_aggregate(df: DataFrame, periods: Sequence[tuple[str, str, str]] = D
     )
 
 
-def profile_summary(agg: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE_DAYS) -> DataFrame:
+def profile_summary(agg: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE_DAYS,
+                    periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> DataFrame:
     """The one-row profile summary from :func:`profile_aggregate`: a model
-    level roll-up and then a global one, with no join."""
+    level roll-up and then a global one, with no join. Periods present are
+    counted by testing each known label, so no list of all models is built."""
+    labels = [label for label, _, _ in periods] + [OTHER_PERIOD]
     per_model = agg.groupBy("model").agg(
         F.sum("rows").cast("long").alias("drive_days"),
         F.sum("failure_rows").cast("long").alias("failures"),
@@ -202,7 +205,8 @@ def profile_summary(agg: DataFrame, min_drive_days: int = PROFILE_MIN_DRIVE_DAYS
         F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"),
         F.sum("_cap").alias("_cap"),
         F.count_if(F.col("drive_days") >= F.lit(min_drive_days)).alias("rated_models"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_quarters")))).cast("long").alias("periods"),
+        sum(F.coalesce(F.max(F.array_contains("_quarters", label).cast("int")), F.lit(0))
+            for label in labels).cast("long").alias("periods"),
     ).select(
         "rows", "unique_models", "failures",
         F.try_divide(F.try_divide(F.col("_cap").cast("double"), F.col("rows").cast("double")), F.lit(1e12))

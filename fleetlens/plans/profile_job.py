@@ -59,7 +59,7 @@ def run_profile(drives: DataFrame, output: str,
     def out(name: str, df: DataFrame, order: Sequence = ()) -> None:
         writes.append((name, df, order))
 
-    summary = profile.profile_summary(agg, min_drive_days)
+    summary = profile.profile_summary(agg, min_drive_days, periods)
     out("row_count", summary.select("rows"))
     out("unique_models", summary.select("unique_models"))
     out("failure_count", summary.select("failures"))

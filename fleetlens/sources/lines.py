@@ -119,12 +119,13 @@ def header_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """``small`` with a broadcast hint when it holds at most ``max_rows``
-    rows (counted, not estimated); otherwise unchanged, so the join shuffles."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+def broadcast_per_file(lines: DataFrame, per_file: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """``per_file`` (one row per file) with a broadcast hint when the lines
+    table names at most ``max_files`` files; otherwise unchanged, so the
+    join shuffles. The files are counted from the ``file_path`` and
+    ``line_no`` columns only, never from the line texts."""
+    files = lines.where(F.col("line_no") == 1).select("file_path").limit(max_files + 1).count()
+    return F.broadcast(per_file) if files <= max_files else per_file
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     are narrow and broadcast under a counted bound, so the lines themselves
     are not shuffled."""
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text"))
-    return body.join(sized_broadcast(header_keys(lines)), "file_path", "left")
+    return body.join(broadcast_per_file(lines, header_keys(lines)), "file_path", "left")
 
 
 def stray_header_lines(lines: DataFrame) -> DataFrame:
@@ -209,7 +210,7 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
     file_layout = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")) \
         .where(F.col("text") != "")
-    joined = body.join(sized_broadcast(file_layout), "file_path", "left") \
+    joined = body.join(broadcast_per_file(lines, file_layout), "file_path", "left") \
         .join(F.broadcast(layouts), "layout", "left")
     parsed = joined.select(
         "file_path", "line_no",
