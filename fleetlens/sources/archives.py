@@ -10,6 +10,7 @@ held whole in Python memory. Lines are then parsed by Spark's CSV functions.
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import has_model
+from fleetlens.scratch import path_exists
 from fleetlens.session import ship_package
 
 # Lines handed to Spark per Arrow batch.
@@ -125,29 +127,38 @@ def zip_model_counts(archives: DataFrame) -> DataFrame:
     return rows.groupBy(model.alias("model")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def zip_union_load(archives: DataFrame) -> DataFrame:
+def zip_union_load(archives: DataFrame, work_path: str | None = None) -> DataFrame:
     """Every CSV member loaded into one wide table aligned by column name,
     with column types inferred from the header and all values. Header
-    layouts are few; Spark's CSV reader infers each layout's types over all
-    of its data lines (a distributed pass) and parses them, and the layouts
-    are combined by name, missing columns as null."""
+    layouts are few. Each layout's data lines are written once as text under
+    ``work_path`` (default: a fresh folder of the session's checkpoint
+    root), and Spark's CSV reader infers their types over all of them and
+    parses them. The layouts are then combined by name, missing columns as
+    null."""
+    from fleetlens.scratch import work_dir
     from fleetlens.sources.csv_files import union_snapshots
 
+    spark = archives.sparkSession
+    root = work_path or work_dir(spark, "zip-layouts")
     lines = zip_lines(archives)
     text = F.regexp_replace("line", "\r$", "")
     headers = lines.where(F.col("line_no") == 1).select("archive", "member", text.alias("header"))
     body = lines.where(F.col("line_no") > 1).select("archive", "member", text.alias("text")) \
-        .where(F.col("text") != "").join(headers, ["archive", "member"])
-    spark = archives.sparkSession
-    layouts = [r["header"] for r in headers.select("header").distinct().limit(1001).collect()]
+        .where(F.col("text") != "") \
+        .join(headers, ["archive", "member"]) \
+        .select(F.xxhash64("header").alias("layout"), "text")
+    layouts = headers.select(F.xxhash64("header").alias("layout"), "header").distinct().limit(1001).collect()
     if len(layouts) > 1000:
         raise ValueError("more than 1000 header layouts")
+    body.write.mode("overwrite").partitionBy("layout").text(root)
     frames = []
-    for header in layouts:
-        data = body.where(F.col("header") == header).select("text").rdd.map(lambda r: r[0])
-        text_rdd = spark.sparkContext.parallelize([header], 1).union(data)
-        frames.append(spark.read.option("header", True).option("inferSchema", True)
-                      .option("mode", "PERMISSIVE").csv(text_rdd))
+    for row in layouts:
+        names = row["header"].split(",")
+        part = os.path.join(root, f"layout={row['layout']}")
+        if not path_exists(spark, part):
+            continue
+        frames.append(spark.read.option("inferSchema", True).option("mode", "PERMISSIVE")
+                      .csv(part).toDF(*names))
     if not frames:
         return spark.createDataFrame([], "model string")
     return union_snapshots(frames)
