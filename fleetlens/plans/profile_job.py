@@ -89,3 +89,29 @@ def run_profile(drives: DataFrame, output: str,
         for job in done:
             job.result()
     return summary
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """``python -m fleetlens.plans.profile_job --tables DIR --output DIR``:
+    profiles the tables in DIR and prints the summary row."""
+    import argparse
+
+    from pyspark.sql import SparkSession
+
+    from fleetlens.functions.rules import periods_from_table
+    from fleetlens.sources.tables import table
+
+    parser = argparse.ArgumentParser(description="Profile the fleet's snapshot tables.")
+    parser.add_argument("--tables", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the result files, replaced")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("fleetlens-profile").getOrCreate()
+    periods = periods_from_table(table(spark, args.tables, "report_periods"))
+    summary = run_profile(table(spark, args.tables, "drive_stats"), args.output, periods,
+                          lines=table(spark, args.tables, "snapshot_lines"),
+                          files=table(spark, args.tables, "file_listing"))
+    print(summary.first().asDict())
+
+
+if __name__ == "__main__":
+    main()
