@@ -50,7 +50,7 @@ def run_profile(drives: DataFrame, output: str,
     rated_models, periods). ``lines`` (a lines table) adds headers and the
     column list; ``files`` (a listing) adds dataset sizes and file count."""
     spark = drives.sparkSession
-    agg_path = os.path.join(output, "_aggregate")
+    agg_path = os.path.join(output, "profile_aggregate")
     profile.profile_aggregate(drives, periods).write.mode("overwrite").parquet(agg_path)
     agg = spark.read.parquet(agg_path)
 
