@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from fleetlens.functions.columns import (
-    afr, afr_delta, exact_mean, exact_sum, failures_sum, fleet_share,
+    afr, afr_delta, exact_sum, failures_sum, fleet_share,
     has_model, iso_date, round4, valid_capacity,
 )
 from fleetlens.functions.rules import (
