@@ -193,11 +193,31 @@ def report_from_aggregate(agg: DataFrame, rules: Sequence[tuple[str, str]] = DEF
 
 
 def reliability_report(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
-                       min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS) -> DataFrame:
+                       min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS,
+                       manufacturer_totals: str = "window") -> DataFrame:
     """The flagship report: per model with enough exposure, its rounded
     annualized failure rate, global rank and its manufacturer's pooled
-    baseline, ordered by rank then model."""
-    return _report(df, rules, min_drive_days, ()).orderBy("afr_rank", "model")
+    baseline, ordered by rank then model.
+
+    ``manufacturer_totals="window"`` (the default) reads the facts once and
+    sums each manufacturer over its per-model rows; that window holds one
+    row per distinct model text of a manufacturer. ``"aggregate"`` instead
+    totals manufacturers by a second partial aggregation of the facts and
+    broadcasts those totals (one row per rule plus "Other"); it reads the
+    facts twice but never gathers a manufacturer's models into one task,
+    for fleets with very many distinct model texts."""
+    if manufacturer_totals == "window":
+        return _report(df, rules, min_drive_days, ()).orderBy("afr_rank", "model")
+    if manufacturer_totals != "aggregate":
+        raise ValueError(f"unknown manufacturer_totals: {manufacturer_totals!r}")
+    ranked = rank_by_afr(model_stats(df, rules, min_drive_days))
+    totals = (
+        df.where(has_model("model"))
+        .groupBy(manufacturer("model", rules).alias("manufacturer"))
+        .agg(F.count(F.lit(1)).alias("mfr_drive_days"), failures_sum("failure").alias("mfr_failures"))
+        .withColumn("mfr_afr_percent", round4(afr("mfr_failures", "mfr_drive_days")))
+    )
+    return with_manufacturer_baseline(ranked, totals).select(*REPORT_COLUMNS).orderBy("afr_rank", "model")
 
 
 def report_top(report: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:

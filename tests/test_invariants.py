@@ -156,3 +156,10 @@ def test_risk_model_beats_chance_on_held_out_drives(drives):
     assert auc is not None and auc > 0.5
     splits = scores.groupBy("serial_number").agg(F.count_distinct("split").alias("s"))
     assert splits.where(F.col("s") > 1).count() == 0
+
+
+def test_aggregate_totals_mode_matches_window(drives, rules):
+    a = reliability.reliability_report(drives, rules, 300).collect()
+    b = reliability.reliability_report(drives, rules, 300, manufacturer_totals="aggregate").collect()
+    ok, msg = same_rows(a, b, ordered=True)
+    assert ok, msg
