@@ -2,10 +2,11 @@
 
 A lines table has ``file_path``, ``line_no`` (1-based) and ``line`` (the
 text without its line feed; a carriage return may remain). Line 1 of each
-file is its header. Header lookups join the lines to one header row per file
-on ``file_path``; the header side has one row per file, so adaptive execution
-broadcasts it when it is small and falls back to a sort-merge join when it is
-not. Splitting and CSV parsing use Spark's own functions (``split``,
+file is its header. Each line meets its file's header through a narrow
+per-file key (the header's fingerprint and field count, or its layout id),
+broadcast while the number of files is under a counted bound and
+shuffle-joined beyond it; the header texts themselves are never joined to the
+lines. Splitting and CSV parsing use Spark's own functions (``split``,
 ``from_csv``) on the executors.
 """
 
