@@ -144,8 +144,27 @@ def capacity_mix_by_manufacturer(df: DataFrame, rules: Sequence[tuple[str, str]]
     return mix.withColumn("share", F.col("drive_days") / total)
 
 
+def rolling_afr_by_model(df: DataFrame, window_days: int = 30) -> DataFrame:
+    """Trailing ``window_days`` annualized failure rate per model and valid
+    snapshot day: drive-days and failures of the model over that day and the
+    days before it within the window, and their unrounded rate. Rows are
+    folded per (model, day) first, so each model's window runs over at most
+    one row per calendar day, however many rows the model holds."""
+    per_day = _per_model_day(df)
+    # A valid date text names exactly one day, so (model, text) groups are
+    # already (model, day) groups.
+    dated = per_day.withColumn("day", date_of(per_day)).where(F.col("day").isNotNull()) \
+        .select("model", "day", F.col("drive_days").alias("dd"), F.col("failures").alias("f"))
+    w = Window.partitionBy("model").orderBy(F.unix_date("day")).rangeBetween(-(window_days - 1), 0)
+    return dated.select(
+        "model", F.col("day").alias("date"),
+        F.sum("dd").over(w).cast("long").alias("drive_days_window"),
+        F.sum("f").over(w).cast("long").alias("failures_window"),
+    ).withColumn("afr_percent_window", afr("failures_window", "drive_days_window"))
+
+
 __all__ = [
     "afr_by_capacity", "afr_by_datacenter", "afr_by_manufacturer_quarter", "afr_by_model_quarter",
     "monthly_afr_by_manufacturer", "model_afr_change", "models_added_retired",
-    "capacity_mix_by_manufacturer", "OTHER_PERIOD",
+    "capacity_mix_by_manufacturer", "rolling_afr_by_model", "OTHER_PERIOD",
 ]

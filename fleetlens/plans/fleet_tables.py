@@ -193,6 +193,11 @@ def capacity_mix_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFram
     return breakdowns.capacity_mix_by_manufacturer(_drives(spark, data_dir), _rules(spark, data_dir))
 
 
+def rolling_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 30-day rate per model and day."""
+    return breakdowns.rolling_afr_by_model(_drives(spark, data_dir))
+
+
 # Data quality.
 
 def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
