@@ -144,6 +144,23 @@ def capacity_mix_by_manufacturer(df: DataFrame, rules: Sequence[tuple[str, str]]
     return mix.withColumn("share", F.col("drive_days") / total)
 
 
+# Hours in an average year (365.25 days), for drive age from power-on hours.
+HOURS_PER_YEAR = 8766
+
+
+def afr_by_drive_age(df: DataFrame) -> DataFrame:
+    """Drive-days, failures and unrounded rate per drive age in whole years
+    of power-on hours (``smart_9_raw`` / 8,766, rounded down) over cleaned
+    rows; rows without a non-negative power-on count form one null group."""
+    hours = F.col("smart_9_raw")
+    age = F.when(hours >= 0, F.floor(hours / F.lit(HOURS_PER_YEAR))).cast("int")
+    return (
+        _clean(df).groupBy(age.alias("age_years"))
+        .agg(*_rate_columns())
+        .withColumn("afr_percent", afr("failures", "drive_days"))
+    )
+
+
 def rolling_afr_by_model(df: DataFrame, window_days: int = 30) -> DataFrame:
     """Trailing ``window_days`` annualized failure rate per model and valid
     snapshot day: drive-days and failures of the model over that day and the
@@ -166,5 +183,6 @@ def rolling_afr_by_model(df: DataFrame, window_days: int = 30) -> DataFrame:
 __all__ = [
     "afr_by_capacity", "afr_by_datacenter", "afr_by_manufacturer_quarter", "afr_by_model_quarter",
     "monthly_afr_by_manufacturer", "model_afr_change", "models_added_retired",
-    "capacity_mix_by_manufacturer", "rolling_afr_by_model", "OTHER_PERIOD",
+    "capacity_mix_by_manufacturer", "rolling_afr_by_model", "afr_by_drive_age",
+    "OTHER_PERIOD",
 ]

@@ -198,6 +198,11 @@ def rolling_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.rolling_afr_by_model(_drives(spark, data_dir))
 
 
+def afr_by_drive_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate per drive age in whole years of power-on hours."""
+    return breakdowns.afr_by_drive_age(_drives(spark, data_dir))
+
+
 # Data quality.
 
 def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
