@@ -76,12 +76,25 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame(buf, columns=cols)
 
 
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """Archives laid out one per task where there are more archives than
+    partitions (counted from the ``path`` column only), so several archives
+    stored together are unpacked side by side rather than in turn."""
+    spark = archives.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    parts = archives.rdd.getNumPartitions()
+    count = archives.select("path").limit(slots + 1).count()
+    if count > parts:
+        return archives.repartition(min(count, slots), "path")
+    return archives
+
+
 def zip_lines(archives: DataFrame) -> DataFrame:
     """Every line of every ``.csv`` member (any folder depth) as
     ``archive, member, line_no, line``; the line feed is removed, a carriage
     return is kept. Folder entries and other members are skipped."""
     ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInPandas(_member_lines, LINE_SCHEMA)
+    return spread_archives(archives.select("path", "content")).mapInPandas(_member_lines, LINE_SCHEMA)
 
 
 def zip_data_lines(archives: DataFrame) -> DataFrame:
