@@ -34,12 +34,12 @@ def test_quarters_add_up_to_rows(drives):
 
 def test_regex_count_equals_parsed_count(spark):
     lines = table(spark, data_dir("sf0.01"), "snapshot_lines")
-    plain = lines.where(~F.col("line").contains('"'))
-    parsed = line_ops.align_lines_by_header(plain)
+    fifth_is_failure = line_ops.file_headers(lines) \
+        .where(F.col("header").startswith("date,serial_number,model,capacity_bytes,failure,")).select("file_path")
+    plain = lines.join(fifth_is_failure, "file_path").where(~F.col("line").contains('"'))
     regex = line_ops.failure_count_regex(plain).first()["failures"]
-    header_first = line_ops.file_headers(plain).where(F.col("header").startswith("date,")).select("file_path")
-    by_position = parsed.join(header_first, "file_path").where(F.col("failure") == 1).count()
-    assert regex >= by_position
+    parsed = line_ops.align_lines_by_header(plain).where(F.col("failure") == 1).count()
+    assert regex == parsed and regex > 0
 
 
 def test_report_equals_its_parts(drives, rules):
