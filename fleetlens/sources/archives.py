@@ -9,6 +9,8 @@ held whole in Python memory. Lines are then parsed by Spark's CSV functions.
 
 from __future__ import annotations
 
+import fnmatch
+import functools
 import io
 import os
 import zipfile
@@ -27,6 +29,8 @@ LINES_PER_BATCH = 20_000
 
 MEMBER_SCHEMA = "archive string, member string, bytes long, is_folder boolean, is_csv boolean"
 LINE_SCHEMA = "archive string, member string, line_no long, line string"
+# Members read by default: CSV files at any folder depth.
+DEFAULT_MEMBER_GLOB = "*.csv"
 FIVE_COLUMNS = "date STRING, serial_number STRING, model STRING, capacity_bytes STRING, failure STRING"
 
 
@@ -56,13 +60,13 @@ def zip_member_listing(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_list_members, MEMBER_SCHEMA)
 
 
-def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member_lines(batches: Iterator[pd.DataFrame], member_glob: str = DEFAULT_MEMBER_GLOB) -> Iterator[pd.DataFrame]:
     cols = ["archive", "member", "line_no", "line"]
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
-                    if info.is_dir() or not info.filename.endswith(".csv"):
+                    if info.is_dir() or not fnmatch.fnmatchcase(info.filename, member_glob):
                         continue
                     buf = []
                     with zf.open(info) as raw:
@@ -89,18 +93,21 @@ def spread_archives(archives: DataFrame) -> DataFrame:
     return archives
 
 
-def zip_lines(archives: DataFrame) -> DataFrame:
-    """Every line of every ``.csv`` member (any folder depth) as
-    ``archive, member, line_no, line``; the line feed is removed, a carriage
-    return is kept. Folder entries and other members are skipped."""
+def zip_lines(archives: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
+    """Every line of every member whose full name matches ``member_glob``
+    (case-sensitive; ``*`` also crosses folders, so ``*.csv`` takes CSV
+    members at any depth) as ``archive, member, line_no, line``; the line
+    feed is removed, a carriage return is kept. Folder entries and other
+    members are skipped."""
     ship_package(archives.sparkSession)
-    return spread_archives(archives.select("path", "content")).mapInPandas(_member_lines, LINE_SCHEMA)
+    read = functools.partial(_member_lines, member_glob=member_glob)
+    return spread_archives(archives.select("path", "content")).mapInPandas(read, LINE_SCHEMA)
 
 
-def zip_data_lines(archives: DataFrame) -> DataFrame:
+def zip_data_lines(archives: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """Data lines of the CSV members: each member's first (header) line
     dropped, a trailing carriage return removed, blank lines skipped."""
-    lines = zip_lines(archives)
+    lines = zip_lines(archives, member_glob)
     text = F.regexp_replace("line", "\r$", "")
     return lines.where(F.col("line_no") > 1).select("archive", "member", "line_no", text.alias("text")) \
         .where(F.col("text") != "")
@@ -120,10 +127,16 @@ def parse_leading_fields(text_col: str = "text") -> list:
     ]
 
 
-def read_zipped_csv(archives: DataFrame) -> DataFrame:
+def read_zipped_csv(archives: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
     """Typed rows of every CSV member: ``archive, member`` and the five
     leading columns by position, one header per member dropped."""
-    return zip_data_lines(archives).select("archive", "member", *parse_leading_fields("text"))
+    return zip_data_lines(archives, member_glob).select("archive", "member", *parse_leading_fields("text"))
+
+
+def read_zipped_csv_files(spark: SparkSession, paths: str | list[str],
+                          member_glob: str = DEFAULT_MEMBER_GLOB) -> DataFrame:
+    """:func:`read_zipped_csv` over the zip files at ``paths``."""
+    return read_zipped_csv(read_archives(spark, paths), member_glob)
 
 
 def zip_load_count(archives: DataFrame) -> DataFrame:

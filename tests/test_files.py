@@ -201,3 +201,9 @@ def test_headers_read_from_files(spark, scratch):
     lines = line_ops.read_text_lines(spark, os.path.join(scratch, "q1_2026", "*.csv"), root=scratch)
     assert {tuple(r) for r in lines.collect()} == {("q1_2026/a.csv", 1, "h1,h2\r"), ("q1_2026/a.csv", 2, "1,2\r"),
                                                    ("q1_2026/b.csv", 1, "h2,h1")}
+
+
+def test_zip_member_glob(spark, scratch):
+    make_zip(os.path.join(scratch, "q1.zip"))
+    rows = archives.read_zipped_csv_files(spark, scratch, member_glob="data_Q1_2026/deeper/*.csv").collect()
+    assert [r["serial_number"] for r in rows] == ["S3"]
