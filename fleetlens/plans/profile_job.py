@@ -3,7 +3,8 @@
 Profiles raw snapshot rows and writes each result as headered CSV under an
 output folder: row count, distinct models, failure count, average capacity,
 top 20 models and capacities, failure rate by model and by quarter, head and
-tail samples, dataset sizes, file count, headers and the column list.
+tail samples, dataset sizes, file count, headers, the column list and the
+failure count taken from the raw text.
 
 The result files are written by concurrent jobs. The snapshot rows are
 scanned three times in all: once into a small aggregate per
@@ -82,6 +83,7 @@ def run_profile(drives: DataFrame, output: str,
         headers = line_ops.file_headers(lines)
         out("header", headers, ("file_path",))
         out("schema_columns", line_ops.schema_columns(headers), ("file_path", "position"))
+        out("failure_count_regex", line_ops.failure_count_regex(lines))
     # The results are small and independent: submit their jobs concurrently
     # so the cluster runs them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
