@@ -202,11 +202,16 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
     from the header gives null. Files whose columns differ in order or
     presence line up by name, in one pass over the lines: each line meets a
     narrow per-file layout id, then the few layouts' field names."""
-    layouts = header_layouts(lines)
-    bound = layouts.limit(MAX_LAYOUTS + 1).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_names")).alias("w")).first()
-    if bound["n"] > MAX_LAYOUTS:
+    spark = lines.sparkSession
+    found = file_headers(lines).select(F.xxhash64("header").alias("layout"), "header").distinct() \
+        .limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
         raise ValueError(f"more than {MAX_LAYOUTS} header layouts")
-    width = int(bound["w"] or 1)
+    # The few layouts become a small local table, so the query itself reads
+    # the lines only for the bodies and the per-file layout ids.
+    layouts = spark.createDataFrame([(r["layout"], r["header"].split(",")) for r in found],
+                                    "layout long, _names array<string>")
+    width = max([len(r["header"].split(",")) for r in found] or [1])
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     file_layout = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")) \
