@@ -61,3 +61,46 @@ def test_union_snapshots_matches_python(spark, scale):
     want = brute_union([tuple(r) for r in lines.collect()])
     ok, msg = same_rows(got, want)
     assert ok, msg
+
+
+def brute_archives(rows):
+    """Member listing and typed data rows of archives, with Python's zipfile
+    and csv modules."""
+    import io
+    import zipfile
+
+    members, data = [], []
+    for path, content in rows:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for info in zf.infolist():
+                name = info.filename
+                members.append((path, name, info.file_size, name.endswith("/"), name.endswith(".csv")))
+                if name.endswith("/") or not name.endswith(".csv"):
+                    continue
+                text = zf.read(info).decode("utf-8")
+                for line in text.split("\n")[1:]:
+                    line = line.removesuffix("\r")
+                    if line == "":
+                        continue
+                    f = next(csv.reader([line])) + [""] * 5
+                    f = [x if x != "" else None for x in f[:5]]
+                    data.append((path, name, _as_date(f[0]), f[1], f[2], _as_int(f[3], 64), _as_int(f[4], 32)))
+    return members, data
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_readers_match_python(spark, scale):
+    from fleetlens.sources import archives
+
+    arch = table(spark, data_dir(scale), "archive_files")
+    members, data = brute_archives([(r["path"], bytes(r["content"])) for r in arch.select("path", "content").collect()])
+    ok, msg = same_rows(archives.zip_member_listing(arch).collect(), members)
+    assert ok, msg
+    ok, msg = same_rows(archives.read_zipped_csv(arch).collect(), data)
+    assert ok, msg
+    assert archives.zip_load_count(arch).first()["rows"] == len(data)
+    counts = {}
+    for row in data:
+        counts[row[4] or None] = counts.get(row[4] or None, 0) + 1
+    ok, msg = same_rows(archives.zip_model_counts(arch).collect(), list(counts.items()))
+    assert ok, msg
