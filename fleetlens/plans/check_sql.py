@@ -30,6 +30,7 @@ DEFAULTS = {
 OVERRIDES = {
     "failure_rate_by_model": {"min_drive_days": 100_000},
     "model_afr_change": {"min_drive_days": 0},
+    "write_report": {"min_drive_days": 1000},
 }
 
 

@@ -13,6 +13,7 @@ ORDERED = {
     "reliability_report", "report_top", "top_afr_sql", "top_models", "top_capacities",
     "head_sample", "tail_sample", "failure_rate_by_model", "directory_sizes",
     "daily_fleet_counts", "manufacturer_ranking", "rank_by_afr", "reliability_report_by_quarter",
+    "write_report",
 }
 NAMES = check_sql.statement_names()
 
