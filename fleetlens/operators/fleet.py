@@ -69,12 +69,13 @@ def failed_drives(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULE
     model of its failure rows that day (smallest text, nulls last), the
     manufacturer of that model and its rows on later valid days.
 
-    Rows are folded per (drive, day) first; one more grouping per drive
-    then finds the failure day, and a window over each drive's few daily
-    rows counts the days after it."""
+    The narrow rows are hash-partitioned by drive once; folding per (drive,
+    day), the window over each drive's days and the final grouping all reuse
+    that partitioning, so the plan shuffles a single time."""
     daily = (
         df.select("serial_number", date_of(df).alias("day"), "model", is_failure("failure").alias("failed"))
         .where(F.col("day").isNotNull())
+        .repartition("serial_number")
         .groupBy("serial_number", "day")
         .agg(F.count(F.lit(1)).alias("rows"),
              F.max("failed").alias("failed"),

@@ -62,9 +62,10 @@ def duplicate_drive_days(df: DataFrame) -> DataFrame:
     """(date text, serial) groups holding two or more rows, with the number
     of distinct whole rows and whether the copies disagree on failure. Only
     the key, the failure flag and a whole-row fingerprint are shuffled, once,
-    keyed by (date, serial); the fingerprint stands for the row in the
-    distinct count."""
-    keyed = df.select("date", "serial_number", "failure", row_fingerprint(df).alias("_row"))
+    keyed by (date, serial); the distinct count reuses that partitioning, and
+    the fingerprint stands for the row in it."""
+    keyed = df.select("date", "serial_number", "failure", row_fingerprint(df).alias("_row")) \
+        .repartition("date", "serial_number")
     return (
         keyed.groupBy("date", "serial_number")
         .agg(
