@@ -28,8 +28,9 @@ def test_query_matches_sql(spark, scale, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("threshold", [1, 100, 1000])
+@pytest.mark.parametrize("scale,threshold", [
+    (scale, threshold) for scale in ("sf0.001", "sf0.01", "odd") for threshold in (1, 100, 1000)
+] + [("sf0.1", 5000)])
 def test_report_family_at_low_thresholds(spark, scale, threshold):
     d = data_dir(scale)
     con = duckdb_over(d)
