@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import benchmark_overlap, quality, shard_assignment, toxicity
+from fleetlens.llm import benchmark_overlap, personal_data, quality, shard_assignment, toxicity, winnowing
 from fleetlens.llm.byte_bpe import ByteBpe
 from fleetlens.llm.labelled_sample import hash_fold
 from fleetlens.session import ship_package
@@ -94,3 +94,48 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     numbered = shard_assignment.number_slots(rows, "shard", ["doc_id", "text_crc32"])
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited form whose last quarter is
+    taken from the next document, and how alike they are."""
+    def edit(text: Column, following: Column) -> Column:
+        size = F.char_length(text)
+        replaced = F.floor(size / 4).cast("int")
+        return F.concat(F.substring(text, F.lit(1), size - replaced), F.substring(following, F.lit(1), replaced))
+
+    compared = winnowing.compare_with_next(_documents(spark, sf_dir), edit).withColumns({
+        "near_edited": winnowing.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+        "near_next": winnowing.likeness(F.col("fingerprint"), F.col("next_fingerprint")),
+    })
+    return compared.select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        _sha256(F.col("edited").cast("binary")).alias("edited_sha256"),
+        F.concat_ws(",", F.col("fingerprint").cast("array<string>")).alias("fingerprint"),
+        F.concat_ws(",", F.col("edited_fingerprint").cast("array<string>")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every text holds personal data: counts and a digest of the strict
+    formats, and all spans found."""
+    documents = _documents(spark, sf_dir)
+    scores = personal_data.learn_candidates(documents)
+    found = documents.select(
+        "doc_id",
+        personal_data.strict_spans("text").alias("strict"),
+        personal_data.personal_spans("text", scores).alias("found"),
+    )
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        _sha256(personal_data.describe_spans(F.col("strict")).cast("binary")).alias("base_sha256"),
+        personal_data.describe_spans(F.col("found")).alias("spans"),
+    )
