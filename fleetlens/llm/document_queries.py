@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm import benchmark_overlap, personal_data, quality, shard_assignment, toxicity, winnowing
 from fleetlens.llm.byte_bpe import ByteBpe
 from fleetlens.llm.labelled_sample import hash_fold
+from fleetlens.llm.near_duplicates import near_duplicate_groups
+from fleetlens.llm.repeated_passages import remove_repeated_passages
 from fleetlens.session import ship_package
 from fleetlens.sources.tables import table
 
@@ -139,3 +141,15 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         _sha256(personal_data.describe_spans(F.col("strict")).cast("binary")).alias("base_sha256"),
         personal_data.describe_spans(F.col("found")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to; the first of
+    each is kept."""
+    groups = near_duplicate_groups(_documents(spark, sf_dir), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text without the passages that an earlier document already has."""
+    return remove_repeated_passages(_documents(spark, sf_dir))
