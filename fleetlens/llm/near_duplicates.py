@@ -9,9 +9,11 @@ for each choice of values to leave out, so all such pairs meet in an index
 entry. Links are then confirmed on the full shingle sets.
 
 Texts with equal sets are one class from the start, so exact copies are never
-compared. Within an index entry, texts are first compared with its smallest
-member only; whatever is still in different groups after that is compared pair
-by pair.
+compared. Within an index entry, texts are first compared with one member at a
+time; whatever is still in different groups after that is compared pair by
+pair. Before any text is read again, a longer sketch of one bit per hash
+function must allow the similarity, which keeps large groups of texts that are
+merely related from producing a row per pair.
 """
 
 from __future__ import annotations
@@ -31,14 +33,19 @@ from fleetlens.llm.components import connected_components
 HASHES = 32
 VALUE_BITS = 16
 CHUNKS = 6
+SKETCH_BITS = 256
+# How often the members of an entry are compared with one of them, before those
+# still in different groups are compared pair by pair.
+STAR_TURNS = 3
 # The share of pairs at exactly the wanted similarity whose signatures may
 # differ in too many values.
 MISSED = 1e-4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20240501)
-_FACTORS = _RANDOM.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _RANDOM.integers(1, 1 << 62, HASHES, dtype=np.uint64)
+_FACTORS = _RANDOM.integers(1, 1 << 62, HASHES + SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = _RANDOM.integers(1, 1 << 62, HASHES + SKETCH_BITS, dtype=np.uint64)
+_SKETCH = [f"sketch_{part}" for part in range(SKETCH_BITS // 64)]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -61,40 +68,45 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start:start + 4096]
-        hashed = part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]
-        least = np.minimum(least, (hashed ^ (hashed >> np.uint64(31))).min(axis=1))
-    return (_mix(least) & np.uint64((1 << VALUE_BITS) - 1)).astype(np.int32)
+def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signature, and the sketch as 64-bit words."""
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for start in range(0, len(shingles), 1024):
+        hashed = shingles[None, start:start + 1024] * _FACTORS[:, None]
+        hashed += _SHIFTS[:, None]
+        least = np.minimum(least, hashed.min(axis=1))
+    least = _mix(least)
+    sketch = np.packbits((least[HASHES:] & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    return (least[:HASHES] & np.uint64((1 << VALUE_BITS) - 1)).astype(np.int32), sketch
 
 
 def shingle_profile(text: Column | str, words: int) -> Column:
-    """The set of a text in short: its size, an id that equal sets share, and
-    its signature. Texts without words have size 0."""
+    """The set of a text in short: its size, an id that equal sets share, its
+    signature and its sketch. Texts without words have size 0."""
+    kind = pa.struct([
+        ("n", pa.int64()), ("set_id", pa.int64()), ("signature", pa.list_(pa.int32())), *[(name, pa.int64()) for name in _SKETCH]
+    ])
 
-    kind = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("signature", pa.list_(pa.int32()))])
-
-    @F.arrow_udf("struct<n:long, set_id:long, signature:array<int>>")
+    @F.arrow_udf("n long, set_id long, signature array<int>, " + ", ".join(f"{name} long" for name in _SKETCH))
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
             for text in batch:
                 shingles = shingle_hashes(text.as_py(), words)
                 set_id = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-                rows.append({"n": len(shingles), "set_id": set_id, "signature": _signature(shingles)})
+                signature, sketch = _signature(shingles)
+                rows.append({"n": len(shingles), "set_id": set_id, "signature": signature, **dict(zip(_SKETCH, sketch))})
             yield pa.array(rows, type=kind)
 
     return profile(text)
 
 
-def most_different(similarity: float) -> int:
-    """The signature distance that pairs of this similarity exceed in at most
-    ``MISSED`` of cases."""
-    tail, distance = 0.0, HASHES
+def most_different(values: int, agree: float) -> int:
+    """The number of differing values, out of ``values`` that each agree with
+    probability ``agree``, that is exceeded in at most ``MISSED`` of cases."""
+    tail, distance = 0.0, values
     while distance > 0:
-        tail += math.comb(HASHES, distance) * (1 - similarity) ** distance * similarity ** (HASHES - distance)
+        tail += math.comb(values, distance) * (1 - agree) ** distance * agree ** (values - distance)
         if tail > MISSED:
             break
         distance -= 1
@@ -121,22 +133,17 @@ def _index_keys(signature: str, distance: int) -> Column:
     return F.array(*keys)
 
 
-def _plausible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) whose sizes and signatures allow the similarity, with the
-    number of values that differ."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(
-            F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("signature").alias(f"s_{side}")
-        ), side)
-    different = F.aggregate(
-        F.zip_with("s_a", "s_b", lambda x, y: (x != y).cast("int")), F.lit(0), lambda total, one: total + one
-    )
-    return (
-        pairs.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-        .withColumn("different", different)
-        .where(F.col("different") <= most_different(similarity))
-        .select("a", "b", "different")
-    )
+def _different(a: str, b: str) -> Column:
+    """The number of sketch bits in which rows ``a`` and ``b`` differ."""
+    words = [F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _SKETCH]
+    return sum(words[1:], words[0])
+
+
+def _plausible(a: str, b: str, similarity: float) -> Column:
+    """Whether the set sizes and sketches of rows ``a`` and ``b`` allow the
+    similarity."""
+    sizes = F.least(f"{a}.n", f"{b}.n") >= similarity * F.greatest(f"{a}.n", f"{b}.n")
+    return sizes & (_different(a, b) <= most_different(SKETCH_BITS, (1 + similarity) / 2))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -158,6 +165,28 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """How many shingles of a text occur in no other of ``texts``: ``id`` and
+    ``own``. Texts without any are left out."""
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([shingle_hashes(text.as_py(), words).view(np.int64) for text in batch], type=pa.list_(pa.int64()))
+
+    single = texts.select("id", F.explode(shingles("text")).alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("places"), F.min("id").alias("id")
+    ).where("places = 1")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _can_share(a: str, b: str, similarity: float) -> Column:
+    """Whether rows ``a`` and ``b`` can reach the similarity, given that their
+    own shingles occur in no other text."""
+    shared_a, shared_b = F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own")
+    least_union = F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(shared_a, shared_b)
+    return F.least(shared_a, shared_b) >= similarity * least_union
+
+
 def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: str = "doc_id") -> DataFrame:
     """Groups documents linked by a similarity of at least ``percent`` in a
     hundred of their ``words``-word shingle sets.
@@ -166,31 +195,57 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     can be reached over links. Null, empty and blank texts link with nothing.
     Keys must not be null; rows that repeat a key are one document.
     """
+    similarity = percent / 100
     texts = documents.select(F.col(key).alias("id"), "text")
     sets = texts.select("id", shingle_profile("text", words).alias("p")).select("id", "p.*").checkpoint()
     with_words = sets.where("n > 0")
     classes = with_words.groupBy("set_id", "n").agg(F.min("id").alias("class_id")).checkpoint()
     several = with_words.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi").checkpoint()
 
-    entries = several.select("id", F.explode(_index_keys("signature", most_different(percent / 100))).alias("entry"))
+    entries = several.select("id", F.explode(_index_keys("signature", most_different(HASHES, similarity))).alias("entry"))
     first = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last").checkpoint()
     entries = entries.join(first, "entry").select("entry", "id", "a").checkpoint()
-    stars = _plausible(entries.where("a < id").select("a", F.col("id").alias("b")).distinct(), several, percent / 100)
-    nearest = stars.groupBy("b").agg(F.min_by("a", F.struct("different", "a")).alias("a")).checkpoint()
+    sketches = several.select("id", "n", *_SKETCH)
+    stars = entries.where("a < id").select("a", F.col("id").alias("b")).distinct()
+    stars = stars.join(sketches.alias("y"), F.col("b") == F.col("y.id")).select("a", "b", F.struct("y.*").alias("y"))
+    stars = stars.join(sketches.alias("x"), (F.col("a") == F.col("x.id")) & _plausible("x", "y", similarity))
+    nearest = stars.groupBy("b").agg(F.min_by("a", F.struct(_different("x", "y"), "a")).alias("a")).checkpoint()
     links = _confirm(nearest, texts, words, percent).checkpoint()
     groups = connected_components(links)
 
-    # Members of an entry that are still in different groups.
-    grouped = entries.select("entry", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("entry").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
-    open_entries = grouped.join(mixed.select("entry"), "entry", "left_semi").checkpoint()
-    left, right = open_entries.alias("l"), open_entries.alias("r")
-    pairs = left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.id") < F.col("r.id")) & (
-        F.col("l.component") != F.col("r.component")
-    )).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     tested = nearest.select("a", "b")
-    rest = _plausible(pairs.join(tested, ["a", "b"], "left_anti"), several, percent / 100).select("a", "b").checkpoint()
-    groups = connected_components(links.union(_confirm(rest, texts, words, percent)))
+    entries = entries.select("entry", "id")
+    for turn in range(STAR_TURNS + 1):
+        # Entries whose members are still in different groups.
+        grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = grouped.groupBy("entry").agg(
+            F.min("component").alias("_a"), F.max("component").alias("_b"),
+            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("centre"),
+        ).where("_a < _b")
+        members = grouped.join(mixed.select("entry", "centre"), "entry").join(sketches, "id").checkpoint()
+        entries = members.select("entry", "id")
+        own = F.lit(0)
+        if turn == STAR_TURNS:
+            # Related texts mostly differ by words of their own, which rules out
+            # nearly all pairs before they are formed.
+            left = texts.join(members.select("id").distinct(), "id", "left_semi")
+            members = members.join(_own_shingles(left, words), "id", "left")
+            own = F.coalesce("own", F.lit(0))
+        members = members.withColumn("own", own).where(F.col("n") - F.col("own") >= similarity * F.col("n")).checkpoint()
+        others = members.where("id = centre") if turn < STAR_TURNS else members
+        pairs = members.alias("x").join(others.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (
+            F.col("x.component") != F.col("y.component")
+        ) & _plausible("x", "y", similarity) & _can_share("x", "y", similarity) & (F.lit(turn < STAR_TURNS) | (F.col("x.id") < F.col("y.id"))))
+        pairs = pairs.select(
+            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"),
+            F.col("x.id").alias("seeker"), _different("x", "y").alias("different"),
+        ).distinct().join(tested, ["a", "b"], "left_anti")
+        if turn < STAR_TURNS:
+            pairs = pairs.groupBy("seeker").agg(F.min_by(F.struct("a", "b"), F.struct("different", "a", "b")).alias("p")).select("p.*")
+        pairs = pairs.select("a", "b").distinct().checkpoint()
+        tested = tested.union(pairs)
+        links = links.union(_confirm(pairs, texts, words, percent)).checkpoint()
+        groups = connected_components(links)
 
     members = sets.join(classes, ["set_id", "n"], "left").withColumn("class_id", F.coalesce("class_id", "id"))
     return members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
