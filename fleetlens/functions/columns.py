@@ -103,7 +103,7 @@ def failures_sum_or_zero(failure: Column | str = "failure") -> Column:
 
 def strip_cr(line: Column | str = "line") -> Column:
     """Removes one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def glob_to_regex(pattern: str) -> str:

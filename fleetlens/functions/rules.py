@@ -37,28 +37,17 @@ DEFAULT_PERIODS: tuple[tuple[str, str, str], ...] = (
 )
 OTHER_PERIOD = "other"
 
-# Rule tables are configuration; anything larger is a data error, and a
-# CASE chain of this length still compiles to fast generated code.
-MAX_RULES = 1000
-
-
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what} holds more than {MAX_RULES} rows; it is meant to be a small rule table")
-    return rows
-
 
 def rules_from_table(rules: DataFrame) -> tuple[tuple[str, str], ...]:
     """Reads a ``(rule_order, prefix, manufacturer)`` table in rule order."""
-    rows = _bounded_rows(rules.select("rule_order", "prefix", "manufacturer"), "manufacturer rules")
+    rows = rules.select("rule_order", "prefix", "manufacturer").collect()
     rows = sorted(rows, key=lambda r: r["rule_order"])
     return tuple((r["prefix"], r["manufacturer"]) for r in rows)
 
 
 def periods_from_table(periods: DataFrame) -> tuple[tuple[str, str, str], ...]:
     """Reads a ``(label, start_date, end_date)`` table, ordered by start."""
-    rows = _bounded_rows(periods.select("label", "start_date", "end_date"), "report periods")
+    rows = periods.select("label", "start_date", "end_date").collect()
     out = []
     for r in sorted(rows, key=lambda r: (r["start_date"], r["label"])):
         out.append((r["label"], _iso(r["start_date"]), _iso(r["end_date"])))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import afr, failures_sum_or_zero, has_model
@@ -72,11 +72,13 @@ def approx_capacity_quantiles(df: DataFrame, rules: Sequence[tuple[str, str]] =
     )
 
 
-def sampled_afr_by_model(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def sampled_afr_by_model(df: DataFrame, row_key: Sequence[Column | str], fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Annualized failure rate per model from a Bernoulli sample of the
     cleaned rows: each row is kept independently with probability
-    ``fraction``; the same seed and input give the same sample."""
-    sample = df.where(has_model("model")).sample(withReplacement=False, fraction=fraction, seed=seed)
+    ``fraction``, by a hash of the seed and its ``row_key``. The same seed
+    and rows give the same sample however the rows are split over tasks."""
+    chosen = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    sample = df.where(has_model("model") & chosen)
     return (
         sample.groupBy("model")
         .agg(F.count(F.lit(1)).alias("sample_drive_days"), failures_sum_or_zero("failure").alias("sample_failures"))

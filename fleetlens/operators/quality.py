@@ -176,9 +176,9 @@ def validate_drive_days(df: DataFrame, output_path: str) -> DataFrame:
 
 def clean_rows(spark, output_path: str) -> DataFrame:
     """The clean table written by :func:`validate_drive_days`."""
-    return spark.read.parquet(output_path).where(F.col("valid")).drop("valid", "broken_rules")
+    return spark.read.parquet(output_path).where(F.col("valid").cast("string") == "true").drop("valid", "broken_rules")
 
 
 def quarantined_rows(spark, output_path: str) -> DataFrame:
     """The quarantine table written by :func:`validate_drive_days`."""
-    return spark.read.parquet(output_path).where(~F.col("valid")).drop("valid")
+    return spark.read.parquet(output_path).where(F.col("valid").cast("string") == "false").drop("valid")

@@ -11,6 +11,7 @@ DataFrames and can be used on any source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import periods_from_table, rules_from_table
 from fleetlens.operators import approx, breakdowns, fleet, profile, quality, reliability, risk
@@ -375,7 +376,8 @@ def approx_capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.sampled_afr_by_model(_drives(spark, data_dir))
+    return approx.sampled_afr_by_model(
+        _drives(spark, data_dir), [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 # Failure risk.

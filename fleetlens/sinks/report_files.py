@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Results above this many rows are not funnelled into one file.
-MAX_SINGLE_FILE_ROWS = 10_000_000
+from fleetlens.sources.dialect import CSV_DIALECT
+
+# White space around a value is part of it.
+_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **CSV_DIALECT}
 
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = True) -> str:
@@ -21,10 +23,10 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] = (), single_
             out = out.sortWithinPartitions(*order_by)
     else:
         out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(header=True, **_AS_WRITTEN).csv(path)
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads a written report back with the given schema."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(header=True, mode="FAILFAST", **_AS_WRITTEN).csv(path)

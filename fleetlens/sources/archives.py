@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import has_model
 from fleetlens.scratch import path_exists
 from fleetlens.session import ship_package
+from fleetlens.sources.dialect import CSV_DIALECT
 
 # Lines handed to Spark per Arrow batch.
 LINES_PER_BATCH = 20_000
@@ -70,7 +71,7 @@ def _member_lines(batches: Iterator[pd.DataFrame], member_glob: str = DEFAULT_ME
                         continue
                     buf = []
                     with zf.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
                         for no, line in enumerate(text, start=1):
                             buf.append((path, info.filename, no, line.rstrip("\n")))
                             if len(buf) >= LINES_PER_BATCH:
@@ -108,7 +109,7 @@ def zip_data_lines(archives: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB)
     """Data lines of the CSV members: each member's first (header) line
     dropped, a trailing carriage return removed, blank lines skipped."""
     lines = zip_lines(archives, member_glob)
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return lines.where(F.col("line_no") > 1).select("archive", "member", "line_no", text.alias("text")) \
         .where(F.col("text") != "")
 
@@ -116,7 +117,7 @@ def zip_data_lines(archives: DataFrame, member_glob: str = DEFAULT_MEMBER_GLOB)
 def parse_leading_fields(text_col: str = "text") -> list:
     """The five leading CSV fields of a line, typed, quotes honoured; a
     value that does not parse is null."""
-    r = F.from_csv(F.col(text_col), FIVE_COLUMNS, {"mode": "PERMISSIVE"})
+    r = F.from_csv(F.col(text_col), FIVE_COLUMNS, {"mode": "PERMISSIVE", **CSV_DIALECT})
     date_text = r.getField("date")
     return [
         F.when(date_text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_text.try_cast("date")).alias("date"),
@@ -167,15 +168,17 @@ def zip_union_load(archives: DataFrame, work_path: str | None = None) -> DataFra
     spark = archives.sparkSession
     root = work_path or work_dir(spark, "zip-layouts")
     lines = zip_lines(archives)
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     headers = lines.where(F.col("line_no") == 1).select("archive", "member", text.alias("header"))
+    # Short lines are filled up to the header's width, which the reader takes
+    # from the first line it sees.
+    fields = F.size(F.split(F.regexp_replace("text", '"[^"]*"', ""), ",", -1))
+    missing = F.greatest(F.size(F.split("header", ",", -1)) - fields, F.lit(0))
     body = lines.where(F.col("line_no") > 1).select("archive", "member", text.alias("text")) \
         .where(F.col("text") != "") \
         .join(headers, ["archive", "member"]) \
-        .select(F.xxhash64("header").alias("layout"), "text")
-    layouts = headers.select(F.xxhash64("header").alias("layout"), "header").distinct().limit(1001).collect()
-    if len(layouts) > 1000:
-        raise ValueError("more than 1000 header layouts")
+        .select(F.xxhash64("header").alias("layout"), F.concat("text", F.repeat(F.lit(","), missing)).alias("text"))
+    layouts = headers.select(F.xxhash64("header").alias("layout"), "header").distinct().collect()
     body.write.mode("overwrite").partitionBy("layout").text(root)
     frames = []
     for row in layouts:
@@ -183,7 +186,7 @@ def zip_union_load(archives: DataFrame, work_path: str | None = None) -> DataFra
         part = os.path.join(root, f"layout={row['layout']}")
         if not path_exists(spark, part):
             continue
-        frames.append(spark.read.option("inferSchema", True).option("mode", "PERMISSIVE")
+        frames.append(spark.read.options(inferSchema=True, mode="PERMISSIVE", **CSV_DIALECT)
                       .csv(part).toDF(*names))
     if not frames:
         return spark.createDataFrame([], "model string")
@@ -207,7 +210,7 @@ def _lines_at_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, member in zip(pdf["archive"], pdf["member"]):
             buf = []
             with zipfile.ZipFile(_fs_path(path)) as zf, zf.open(member) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
                 for no, line in enumerate(text, start=1):
                     buf.append((path, member, no, line.rstrip("\n")))
                     if len(buf) >= LINES_PER_BATCH:

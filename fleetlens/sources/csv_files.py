@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from fleetlens.functions.columns import glob_to_regex
+from fleetlens.sources.dialect import CSV_DIALECT
 
 # The five leading columns, typed; all nullable.
 DRIVE_DAY_SCHEMA = StructType([
@@ -45,8 +46,7 @@ def read_drive_days(spark: SparkSession, paths: str | Sequence[str],
     ``with_file``, ``file_path`` names each row's file."""
     df = (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
+        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", True)
         .csv(_paths(paths))
@@ -65,8 +65,7 @@ def read_csv_tree(spark: SparkSession, roots: str | Sequence[str], pattern: str
     kept = _outermost(_paths(roots))
     df = (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
+        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
@@ -91,14 +90,11 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], headers:
     the groups are combined by column name, missing columns as null and
     differing types widened to text."""
     if headers is None:
-        return spark.read.option("header", True).option("inferSchema", True).csv(_paths(paths))
+        return spark.read.options(header=True, inferSchema=True, **CSV_DIALECT).csv(_paths(paths))
     groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-    layouts = groups.limit(1001).collect()
-    if len(layouts) > 1000:
-        raise ValueError("more than 1000 header layouts")
     frames = [
-        spark.read.option("header", True).option("inferSchema", True).csv(row["files"])
-        for row in layouts
+        spark.read.options(header=True, inferSchema=True, **CSV_DIALECT).csv(row["files"])
+        for row in groups.collect()
     ]
     return union_snapshots(frames)
 

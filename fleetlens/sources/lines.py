@@ -16,15 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import strip_cr
+from fleetlens.sources.dialect import CSV_DIALECT
 
 # Fifth comma-separated field equal to 1: the failure flag of a data line.
 FAILURE_LINE_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1,"
 # The same test, also accepting the flag at the end of the line.
 FAILURE_FIELD_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1(,|\r|$)"
 
-# Header layouts are configuration-sized; more than this is a data error.
-MAX_LAYOUTS = 1000
-
 # Columns aligned by header name in :func:`align_lines_by_header`, with types.
 ALIGNED_COLUMNS = (
     ("date", "date"), ("serial_number", "string"), ("model", "string"),
@@ -99,11 +97,6 @@ def header_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-# Per-file header keys are broadcast only up to this many files; beyond it
-# the join is left to a shuffle (sort-merge, with adaptive skew splitting).
-MAX_BROADCAST_FILES = 1_000_000
-
-
 def _fingerprint(text):
     """Length and two independent hashes of a text: equal fingerprints mean
     equal texts except with probability around 2**-96 per comparison."""
@@ -120,22 +113,13 @@ def header_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_per_file(lines: DataFrame, per_file: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """``per_file`` (one row per file) with a broadcast hint when the lines
-    table names at most ``max_files`` files; otherwise unchanged, so the
-    join shuffles. The files are counted from the ``file_path`` and
-    ``line_no`` columns only, never from the line texts."""
-    files = lines.where(F.col("line_no") == 1).select("file_path").limit(max_files + 1).count()
-    return F.broadcast(per_file) if files <= max_files else per_file
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's first, carriage return removed, with the
     file's header fingerprint and field count attached. The per-file keys
-    are narrow and broadcast under a counted bound, so the lines themselves
-    are not shuffled."""
+    are narrow; adaptive execution broadcasts them while their measured size
+    allows it."""
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text"))
-    return body.join(broadcast_per_file(lines, header_keys(lines)), "file_path", "left")
+    return body.join(header_keys(lines), "file_path", "left")
 
 
 def stray_header_lines(lines: DataFrame) -> DataFrame:
@@ -203,10 +187,7 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
     presence line up by name, in one pass over the lines: each line meets a
     narrow per-file layout id, then the few layouts' field names."""
     spark = lines.sparkSession
-    found = file_headers(lines).select(F.xxhash64("header").alias("layout"), "header").distinct() \
-        .limit(MAX_LAYOUTS + 1).collect()
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} header layouts")
+    found = file_headers(lines).select(F.xxhash64("header").alias("layout"), "header").distinct().collect()
     # The few layouts become a small local table, so the query itself reads
     # the lines only for the bodies and the per-file layout ids.
     layouts = spark.createDataFrame([(r["layout"], r["header"].split(",")) for r in found],
@@ -216,11 +197,11 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
     file_layout = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")) \
         .where(F.col("text") != "")
-    joined = body.join(broadcast_per_file(lines, file_layout), "file_path", "left") \
+    joined = body.join(file_layout, "file_path", "left") \
         .join(F.broadcast(layouts), "layout", "left")
     parsed = joined.select(
         "file_path", "line_no",
-        F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE"}).alias("_r"),
+        F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE", **CSV_DIALECT}).alias("_r"),
         "_names",
     ).select(
         "file_path", "line_no",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.sources.csv_files import DRIVE_DAY_SCHEMA
+from fleetlens.sources.dialect import CSV_DIALECT
 
 
 def relative_path(path_col, root: str):
@@ -32,8 +33,7 @@ def ingest_daily_files(spark: SparkSession, watch_dir: str, table_dir: str, chec
     otherwise it keeps running and picks up files as they land."""
     reader = (
         spark.readStream.schema(DRIVE_DAY_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
+        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)

@@ -22,13 +22,20 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _arriving(spark: SparkSession, source_dir: str, schema: StructType, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
+
+
 def running_afr_by_model(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int = 1,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Starts the running per-model report: drive_days, failures (null as
     0) and the unrounded rate over all cleaned rows seen so far, written to
     ``table_dir`` after every batch."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    rows = _arriving(spark, source_dir, schema, max_files_per_trigger)
     totals = rows.where(has_model("model")).groupBy("model").agg(
         F.count(F.lit(1)).alias("drive_days"), failures_sum_or_zero("failure").alias("failures"))
 
@@ -45,19 +52,20 @@ def running_afr_by_model(spark: SparkSession, source_dir: str, schema: StructTyp
 
 
 def daily_failures(spark: SparkSession, source_dir: str, schema: StructType, table_dir: str,
-                   checkpoint_dir: str, lateness: str = "3 days", max_files_per_trigger: int = 1,
+                   checkpoint_dir: str, lateness: str = "3 days", max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Starts the per-day failure count: rows and failures per valid
-    snapshot day, appended to ``table_dir`` once the day closes."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    snapshot day, appended to ``table_dir`` once the day closes. Days within
+    the lateness allowance of the newest row stay open and are not written."""
+    rows = _arriving(spark, source_dir, schema, max_files_per_trigger)
     events = rows.select(
         F.to_timestamp(iso_date("date")).alias("event_time"), is_failure("failure").alias("failed")
     ).where(F.col("event_time").isNotNull())
     per_day = (
         events.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"))
+        .groupBy("event_time")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("failed").alias("failures"))
-        .select(F.to_date(F.col("window.start")).alias("date"), "rows", "failures")
+        .select(F.to_date("event_time").alias("date"), "rows", "failures")
     )
     writer = (
         per_day.writeStream.outputMode("append").format("parquet")

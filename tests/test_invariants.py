@@ -15,6 +15,9 @@ from fleetlens.sources.tables import table
 from fleetlens.streaming.ingest import ingest_daily_files
 from fleetlens.streaming.running import running_afr_by_model
 
+# Columns that tell most rows apart, for sampling.
+KEY = ["date", "serial_number", "source_file"]
+
 
 @pytest.fixture(scope="module")
 def drives(spark):
@@ -142,8 +145,8 @@ def test_quantiles_within_rank_error(drives, rules):
 
 
 def test_sample_is_repeatable_and_bounded(drives):
-    a = {r["model"]: tuple(r) for r in approx.sampled_afr_by_model(drives, 0.1, 7).collect()}
-    b = {r["model"]: tuple(r) for r in approx.sampled_afr_by_model(drives, 0.1, 7).collect()}
+    a = {r["model"]: tuple(r) for r in approx.sampled_afr_by_model(drives, KEY, 0.1, 7).collect()}
+    b = {r["model"]: tuple(r) for r in approx.sampled_afr_by_model(drives.repartition(9), KEY, 0.1, 7).collect()}
     assert a == b
     full = {r["model"]: (r["drive_days"], r["failures"])
             for r in profile.failure_rate_by_model(drives, 0).collect() if r["model"]}
