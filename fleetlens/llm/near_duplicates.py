@@ -36,7 +36,7 @@ CHUNKS = 6
 SKETCH_BITS = 256
 # How often the members of an entry are compared with one of them, before those
 # still in different groups are compared pair by pair.
-STAR_TURNS = 3
+STAR_TURNS = 1
 # The share of pairs at exactly the wanted similarity whose signatures may
 # differ in too many values.
 MISSED = 1e-4
