@@ -9,11 +9,12 @@ for each choice of values to leave out, so all such pairs meet in an index
 entry. Links are then confirmed on the full shingle sets.
 
 Texts with equal sets are one class from the start, so exact copies are never
-compared. Within an index entry, texts are first compared with one member at a
-time; whatever is still in different groups after that is compared pair by
-pair. Before any text is read again, a longer sketch of one bit per hash
-function must allow the similarity, which keeps large groups of texts that are
-merely related from producing a row per pair.
+compared. Within an index entry, texts are first compared with one member each.
+What is still in different groups after that is compared pair by pair, but a
+large group of related texts must not produce a row per pair. So two texts that
+have a rare shingle in common meet over that shingle, and any other two only if
+what is left of them without their rare shingles allows the similarity. A longer
+sketch of one bit per hash function must allow it too before texts are read again.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ HASHES = 32
 VALUE_BITS = 16
 CHUNKS = 6
 SKETCH_BITS = 256
-# How often the members of an entry are compared with one of them, before those
-# still in different groups are compared pair by pair.
-STAR_TURNS = 1
+# A shingle is rare if at most this many of the texts still compared have it. Any
+# number gives the same links: it only decides where two texts meet.
+RARE = 64
 # The share of pairs at exactly the wanted similarity whose signatures may
 # differ in too many values.
 MISSED = 1e-4
@@ -165,26 +166,50 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return pairs.where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """How many shingles of a text occur in no other of ``texts``: ``id`` and
-    ``own``. Texts without any are left out."""
+def _rare_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """The shingles that few of ``texts`` have, with each text that has them:
+    ``shingle`` and ``id``."""
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([shingle_hashes(text.as_py(), words).view(np.int64) for text in batch], type=pa.list_(pa.int64()))
 
-    single = texts.select("id", F.explode(shingles("text")).alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("places"), F.min("id").alias("id")
-    ).where("places = 1")
-    return single.groupBy("id").agg(F.count("*").alias("own"))
+    places = texts.select("id", F.explode(shingles("text")).alias("shingle"))
+    rare = places.groupBy("shingle").agg(F.count("*").alias("places")).where(F.col("places") <= RARE)
+    return places.join(rare.select("shingle"), "shingle")
 
 
 def _can_share(a: str, b: str, similarity: float) -> Column:
-    """Whether rows ``a`` and ``b`` can reach the similarity, given that their
-    own shingles occur in no other text."""
-    shared_a, shared_b = F.col(f"{a}.n") - F.col(f"{a}.own"), F.col(f"{b}.n") - F.col(f"{b}.own")
-    least_union = F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(shared_a, shared_b)
-    return F.least(shared_a, shared_b) >= similarity * least_union
+    """Whether rows ``a`` and ``b`` can reach the similarity if they have none
+    of their rare shingles in common."""
+    common_a, common_b = F.col(f"{a}.n") - F.col(f"{a}.rare"), F.col(f"{b}.n") - F.col(f"{b}.rare")
+    least_union = F.col(f"{a}.rare") + F.col(f"{b}.rare") + F.greatest(common_a, common_b)
+    return F.least(common_a, common_b) >= similarity * least_union
+
+
+def _nearest(entries: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """For every text ``b``, the most similar by sketch of the members ``a``
+    that its entries name."""
+    stars = entries.where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    stars = stars.join(sketches.alias("y"), F.col("b") == F.col("y.id")).select("a", "b", F.struct("y.*").alias("y"))
+    stars = stars.join(sketches.alias("x"), (F.col("a") == F.col("x.id")) & _plausible("x", "y", similarity))
+    return stars.groupBy("b").agg(F.min_by("a", F.struct(_different("x", "y"), "a")).alias("a"))
+
+
+def _in_different_groups(rows: DataFrame, by: str, groups: DataFrame) -> DataFrame:
+    """The rows whose ``by`` occurs in more than one group, with ``component``."""
+    grouped = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy(by).agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+    return grouped.join(mixed.select(by), by)
+
+
+def _meet(rows: DataFrame, by: str, possible: Column) -> DataFrame:
+    """The pairs of rows ``x`` and ``y`` from different groups that agree in
+    ``by`` and are ``possible``."""
+    pairs = rows.alias("x").join(rows.alias("y"), (F.col(f"x.{by}") == F.col(f"y.{by}")) & (
+        F.col("x.id") < F.col("y.id")
+    ) & (F.col("x.component") != F.col("y.component")) & possible)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: str = "doc_id") -> DataFrame:
@@ -206,46 +231,30 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     first = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last").checkpoint()
     entries = entries.join(first, "entry").select("entry", "id", "a").checkpoint()
     sketches = several.select("id", "n", *_SKETCH)
-    stars = entries.where("a < id").select("a", F.col("id").alias("b")).distinct()
-    stars = stars.join(sketches.alias("y"), F.col("b") == F.col("y.id")).select("a", "b", F.struct("y.*").alias("y"))
-    stars = stars.join(sketches.alias("x"), (F.col("a") == F.col("x.id")) & _plausible("x", "y", similarity))
-    nearest = stars.groupBy("b").agg(F.min_by("a", F.struct(_different("x", "y"), "a")).alias("a")).checkpoint()
+    nearest = _nearest(entries, sketches, similarity).checkpoint()
     links = _confirm(nearest, texts, words, percent).checkpoint()
     groups = connected_components(links)
 
-    tested = nearest.select("a", "b")
-    entries = entries.select("entry", "id")
-    for turn in range(STAR_TURNS + 1):
-        # Entries whose members are still in different groups.
-        grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = grouped.groupBy("entry").agg(
-            F.min("component").alias("_a"), F.max("component").alias("_b"),
-            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("centre"),
-        ).where("_a < _b")
-        members = grouped.join(mixed.select("entry", "centre"), "entry").join(sketches, "id").checkpoint()
-        entries = members.select("entry", "id")
-        own = F.lit(0)
-        if turn == STAR_TURNS:
-            # Related texts mostly differ by words of their own, which rules out
-            # nearly all pairs before they are formed.
-            left = texts.join(members.select("id").distinct(), "id", "left_semi")
-            members = members.join(_own_shingles(left, words), "id", "left")
-            own = F.coalesce("own", F.lit(0))
-        members = members.withColumn("own", own).where(F.col("n") - F.col("own") >= similarity * F.col("n")).checkpoint()
-        others = members.where("id = centre") if turn < STAR_TURNS else members
-        pairs = members.alias("x").join(others.alias("y"), (F.col("x.entry") == F.col("y.entry")) & (
-            F.col("x.component") != F.col("y.component")
-        ) & _plausible("x", "y", similarity) & _can_share("x", "y", similarity) & (F.lit(turn < STAR_TURNS) | (F.col("x.id") < F.col("y.id"))))
-        pairs = pairs.select(
-            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"),
-            F.col("x.id").alias("seeker"), _different("x", "y").alias("different"),
-        ).distinct().join(tested, ["a", "b"], "left_anti")
-        if turn < STAR_TURNS:
-            pairs = pairs.groupBy("seeker").agg(F.min_by(F.struct("a", "b"), F.struct("different", "a", "b")).alias("p")).select("p.*")
-        pairs = pairs.select("a", "b").distinct().checkpoint()
-        tested = tested.union(pairs)
-        links = links.union(_confirm(pairs, texts, words, percent)).checkpoint()
-        groups = connected_components(links)
+    # Entries whose members are still in different groups: one more comparison
+    # with the member that has the fewest rare shingles, being most like the rest.
+    entries = _in_different_groups(entries.select("entry", "id"), "entry", groups).select("entry", "id").checkpoint()
+    rare = _rare_shingles(texts.join(entries.select("id").distinct(), "id", "left_semi"), words).checkpoint()
+    counts = rare.groupBy("id").agg(F.count("*").alias("rare"))
+    sketches = sketches.join(entries.select("id").distinct(), "id", "left_semi").join(counts, "id", "left").fillna(0, "rare").checkpoint()
+    typical = entries.join(sketches.select("id", "rare"), "id").groupBy("entry").agg(F.min_by("id", F.struct("rare", "id")).alias("a"))
+    nearest = _nearest(entries.join(typical, "entry"), sketches, similarity).checkpoint()
+    links = links.union(_confirm(nearest, texts, words, percent)).checkpoint()
+    groups = connected_components(links)
+
+    # Then every pair that is still in different groups and can be similar.
+    plausible = _plausible("x", "y", similarity)
+    over_rare = _in_different_groups(rare, "shingle", groups).join(sketches, "id")
+    alike = sketches.where(F.col("n") - F.col("rare") >= similarity * F.col("n"))
+    over_entries = _in_different_groups(entries.join(alike.select("id"), "id"), "entry", groups).join(alike, "id")
+    pairs = _meet(over_rare, "shingle", plausible).union(
+        _meet(over_entries, "entry", plausible & _can_share("x", "y", similarity))
+    ).distinct().checkpoint()
+    groups = connected_components(links.union(_confirm(pairs, texts, words, percent)))
 
     members = sets.join(classes, ["set_id", "n"], "left").withColumn("class_id", F.coalesce("class_id", "id"))
     return members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
