@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import has_model, is_failure
 from fleetlens.functions.rules import DEFAULT_RULES, manufacturer
 from fleetlens.operators.reliability import date_of
+from fleetlens.scratch import work_dir
 
 
 def daily_fleet_counts(df: DataFrame) -> DataFrame:
@@ -69,25 +70,17 @@ def failed_drives(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULE
     model of its failure rows that day (smallest text, nulls last), the
     manufacturer of that model and its rows on later valid days.
 
-    The narrow rows are hash-partitioned by drive once; folding per (drive,
-    day), the window over each drive's days and the final grouping all reuse
-    that partitioning, so the plan shuffles a single time."""
-    daily = (
-        df.select("serial_number", date_of(df).alias("day"), "model", is_failure("failure").alias("failed"))
-        .where(F.col("day").isNotNull())
-        .repartition("serial_number")
-        .groupBy("serial_number", "day")
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.max("failed").alias("failed"),
-             F.min(F.when(F.col("failed"), F.col("model"))).alias("fail_model"))
-    )
-    per_drive = Window.partitionBy("serial_number")
-    first_fail = F.min(F.when(F.col("failed"), F.col("day"))).over(per_drive)
-    marked = daily.withColumn("failure_date", first_fail).where(F.col("failure_date").isNotNull())
-    out = marked.groupBy("serial_number", "failure_date").agg(
-        F.min(F.when(F.col("day") == F.col("failure_date"), F.col("fail_model"))).alias("model"),
-        F.coalesce(F.sum(F.when(F.col("day") > F.col("failure_date"), F.col("rows"))), F.lit(0))
-        .cast("long").alias("rows_after"),
-    )
+    Few drives fail, so they are found first and written to the session's
+    shared folder. Spark then knows their size: the fleet's rows are only
+    shuffled if there are too many failed drives to send to every task."""
+    days = df.select("serial_number", date_of(df).alias("day"), "model", is_failure("failure").alias("failed"))
+    first = F.min(F.struct("day", F.col("model").isNull().alias("no_model"), "model"))
+    folder = work_dir(df.sparkSession, "failed-drives")
+    days.where("failed AND day IS NOT NULL").groupBy("serial_number").agg(first.alias("f")).select(
+        "serial_number", F.col("f.day").alias("failure_date"), "f.model").write.parquet(folder)
+    failed = df.sparkSession.read.parquet(folder)
+    after = days.select("serial_number", "day").join(failed.select("serial_number", "failure_date"), "serial_number").where(
+        "day > failure_date").groupBy("serial_number").agg(F.count(F.lit(1)).alias("rows_after"))
+    out = failed.join(after, "serial_number", "left").fillna(0, "rows_after")
     return out.select("serial_number", "failure_date", "model",
                       manufacturer("model", rules).alias("manufacturer"), "rows_after")

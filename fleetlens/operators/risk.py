@@ -27,14 +27,14 @@ HEALTH_COUNTERS = (
 
 
 def labelled_drive_days(df: DataFrame, horizon_days: int = 7, holdout_share: float = 0.3) -> DataFrame:
-    """Drive-days with a valid date, their features and ``label``: whether
-    the drive fails within ``horizon_days``. ``split`` is ``train`` or
+    """All drive-days, their features and ``label``: whether the drive fails
+    within ``horizon_days``, null for rows without a valid date. ``split`` is ``train`` or
     ``test`` by a hash of the serial number, so a drive is never on both
     sides. Each drive's failure days are found by a grouping and joined
     back on the serial number."""
     days = df.select("serial_number", "model", date_of(df).alias("date"),
-                     is_failure("failure").alias("failed"), *HEALTH_COUNTERS).where(F.col("date").isNotNull())
-    failures = days.where("failed").groupBy("serial_number").agg(
+                     is_failure("failure").alias("failed"), *HEALTH_COUNTERS)
+    failures = days.where("failed AND date IS NOT NULL").groupBy("serial_number").agg(
         F.sort_array(F.collect_set("date")).alias("_fail_days"))
     joined = days.join(failures, "serial_number", "left")
     ahead = F.exists(
@@ -48,7 +48,7 @@ def labelled_drive_days(df: DataFrame, horizon_days: int = 7, holdout_share: flo
     bucket = F.abs(F.xxhash64("serial_number")) % 1000
     return joined.select(
         "serial_number", "model", "date",
-        ahead.cast("double").alias("label"),
+        F.when(F.col("date").isNotNull(), ahead.cast("double")).alias("label"),
         F.when(bucket < int(holdout_share * 1000), F.lit("test")).otherwise(F.lit("train")).alias("split"),
         *feats,
     )
@@ -59,15 +59,17 @@ def feature_columns() -> list[str]:
 
 
 def failure_risk_from_smart(df: DataFrame, horizon_days: int = 7, holdout_share: float = 0.3,
-                            max_iter: int = 50) -> tuple[DataFrame, float | None]:
+                            max_iter: int = 50, measure: bool = True) -> tuple[DataFrame, float | None]:
     """Trains on the training drives and returns (scores, held-out area
     under the ROC curve). Scores hold serial_number, date, model, label,
     split and ``risk``, the predicted probability of a failure within the
-    horizon, for every drive-day. Positives are weighted up by the class
-    ratio, since failures are rare."""
+    horizon, for every drive-day. Rows without a valid date are scored but not
+    learnt from. Positives are weighted up by the class ratio, since failures
+    are rare. Without ``measure`` the held-out rows are not evaluated, which
+    saves a pass, and the area is None."""
     data = labelled_drive_days(df, horizon_days, holdout_share)
     assembled = VectorAssembler(inputCols=feature_columns(), outputCol="features").transform(data)
-    train = assembled.where(F.col("split") == "train")
+    train = assembled.where((F.col("split") == "train") & F.col("label").isNotNull())
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     n, pos = int(stats["n"] or 0), float(stats["pos"] or 0.0)
     if n == 0 or pos == 0.0 or pos == n:
@@ -78,8 +80,8 @@ def failure_risk_from_smart(df: DataFrame, horizon_days: int = 7, holdout_share:
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                                maxIter=max_iter, regParam=0.01).fit(weighted)
     scored = model.transform(assembled).withColumn("risk", vector_to_array("probability")[1])
-    test = scored.where(F.col("split") == "test")
+    test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())
     auc = None
-    if test.where(F.col("label") == 1.0).limit(1).count() and test.where(F.col("label") == 0.0).limit(1).count():
+    if measure and test.where(F.col("label") == 1.0).limit(1).count() and test.where(F.col("label") == 0.0).limit(1).count():
         auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
     return scored.select("serial_number", "date", "model", "label", "split", "risk"), auc

@@ -1,7 +1,7 @@
 """Reports over a folder of fleet tables.
 
 Each function takes a session and the folder that holds the fleet's Parquet
-tables (``drive_stats``, ``snapshot_lines``, ``archive_files``,
+tables (``drive_stats``, ``drive_health``, ``snapshot_lines``, ``archive_files``,
 ``file_listing``, ``manufacturer_rules``, ``report_periods``) and returns a
 lazy DataFrame with the parameters at their documented defaults. They are the
 entry points a scheduler or notebook calls; the operators they compose take
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import periods_from_table, rules_from_table
-from fleetlens.operators import approx, breakdowns, fleet, profile, quality, reliability, risk
+from fleetlens.operators import approx, breakdowns, failures, fleet, profile, quality, reliability, risk
 from fleetlens.plans import profile_job
 from fleetlens.scratch import work_dir
 from fleetlens.sinks import report_files
 from fleetlens.sources import archives, listing
 from fleetlens.sources import lines as line_ops
 from fleetlens.sources.tables import (
-    ARCHIVE_FILES, DRIVE_STATS, FILE_LISTING, MANUFACTURER_RULES,
+    ARCHIVE_FILES, DRIVE_HEALTH, DRIVE_STATS, FILE_LISTING, MANUFACTURER_RULES,
     REPORT_PERIODS, SNAPSHOT_LINES, table,
 )
 
@@ -383,7 +383,21 @@ def sampled_afr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Failure risk.
 
 def failure_risk_from_smart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid drive-day scored with its predicted risk of a failure
+    """Every drive-day scored with its predicted risk of a failure
     within seven days, from a model trained on 70% of the drives."""
-    scores, _ = risk.failure_risk_from_smart(_drives(spark, data_dir))
+    scores, _ = risk.failure_risk_from_smart(_drives(spark, data_dir), measure=False)
     return scores
+
+
+# What failures tell.
+
+def afr_confidence_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.afr_confidence_by_model(_drives(spark, data_dir))
+
+
+def vault_failure_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.vault_failure_peaks(_drives(spark, data_dir))
+
+
+def smart_warning_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.smart_warning_before_failure(table(spark, data_dir, DRIVE_HEALTH))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 DRIVE_STATS = "drive_stats"
+DRIVE_HEALTH = "drive_health"
 SNAPSHOT_LINES = "snapshot_lines"
 ARCHIVE_FILES = "archive_files"
 FILE_LISTING = "file_listing"

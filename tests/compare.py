@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("drive_stats", "snapshot_lines", "archive_files", "file_listing",
+TABLES = ("drive_stats", "drive_health", "snapshot_lines", "archive_files", "file_listing",
           "manufacturer_rules", "report_periods")
 
 
