@@ -231,6 +231,9 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     first = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last").checkpoint()
     entries = entries.join(first, "entry").select("entry", "id", "a").checkpoint()
     sketches = several.select("id", "n", *_SKETCH)
+    # Most texts share no entry. The others are picked once, so that later steps
+    # do not shuffle the whole corpus again.
+    texts = texts.join(entries.select("id").distinct(), "id", "left_semi").checkpoint()
     nearest = _nearest(entries, sketches, similarity).checkpoint()
     links = _confirm(nearest, texts, words, percent).checkpoint()
     groups = connected_components(links)
