@@ -1,8 +1,9 @@
 """Removing passages that repeat across a corpus.
 
-Every run of consecutive sentences that is long enough is hashed, and equal
-runs are found over all texts. The first place of a run (by document key, then
-position) is kept; sentences covered by any later place are removed.
+Runs of consecutive sentences that are just long enough are hashed, and equal
+runs are found over all texts; together they cover every longer run that
+repeats. The first place of a run (by document key, then position) is kept;
+sentences covered by any later place are removed.
 """
 
 from __future__ import annotations
@@ -47,16 +48,20 @@ def sentences(text: str | None) -> list[str]:
 
 
 def _runs(text: str | None) -> list[dict]:
-    """The shortest long-enough run that starts at each sentence."""
+    """The shortest long-enough runs that start or end at each sentence. Every
+    longer run is made up of these."""
     words = [sentence.lower().split() for sentence in sentences(text)]
     ends = np.cumsum([0, *map(len, words)])
+    numbers = np.arange(len(words) + 1)
+    # Numbers of the first sentence and of the one after the last.
+    after = np.maximum(numbers + RUN_SENTENCES, np.searchsorted(ends, ends + RUN_WORDS))
+    first = np.minimum(numbers - RUN_SENTENCES, np.searchsorted(ends, ends - RUN_WORDS, side="right") - 1)
+    places = {(a, b) for a, b in enumerate(after.tolist()) if b <= len(words)}
+    places.update((a, b) for b, a in enumerate(first.tolist()) if a >= 0)
     runs = []
-    for first in range(len(words) - RUN_SENTENCES + 1):
-        last = max(first + RUN_SENTENCES, int(np.searchsorted(ends, ends[first] + RUN_WORDS))) - 1
-        if last >= len(words):
-            break
-        run = " ".join([word for sentence in words[first:last + 1] for word in sentence])
-        runs.append({"hash": xxhash.xxh3_64_intdigest(run.encode("utf-8")) - (1 << 63), "first": first, "last": last})
+    for a, b in sorted(places):
+        run = " ".join([word for sentence in words[a:b] for word in sentence])
+        runs.append({"hash": xxhash.xxh3_64_intdigest(run.encode("utf-8")) - (1 << 63), "first": a, "last": b - 1})
     return runs
 
 

@@ -105,6 +105,15 @@ def test_repeated_passages_keep_the_first_place(spark):
     assert [found[i + 3] for i in range(len(ODD))] == ODD
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(spark):
+    rng = random.Random(8)
+    passage = "".join(sentence(rng, size) for size in (9, 10, 11, 10, 9))
+    own = [sentence(rng, 30) for _ in range(4)]
+    texts = [own[0] + passage + own[1], own[2] + passage + own[3]]
+    found = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: own[2] + own[3]}
+
+
 def test_benchmark_passages_by_brute_force(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(30)]
