@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 # A run has at least this many sentences and words.
 RUN_SENTENCES = 2
 RUN_WORDS = 20
-# Text without sentence ends is cut after certain words once a sentence has
-# this many, by the word's own hash, so that copies are cut alike.
+# Text without sentence ends is cut once a sentence has this many words: after
+# certain words, by the word's own hash, and after a word that comes first in
+# text order among the last so many. Copies are thus cut alike, and so are the
+# turns of a few words repeated over and over, whatever their hashes.
 LONG_SENTENCE = 12
 # A run that holds more than one in this many of all runs is spread over tasks.
 HOT_ONE_IN = 1_000
@@ -39,7 +41,9 @@ def sentences(text: str | None) -> list[str]:
         current.append(word)
         bare = word.rstrip()
         ends = bare[-1] in ".!?" or "\n" in word[len(bare):]
-        if ends or (len(current) >= LONG_SENTENCE and xxhash.xxh3_64_intdigest(bare.encode("utf-8")) % 4 == 0):
+        if ends or (len(current) >= LONG_SENTENCE and (
+            xxhash.xxh3_64_intdigest(bare.encode("utf-8")) % 4 == 0 or bare <= min(current[-LONG_SENTENCE:])
+        )):
             found.append("".join(current))
             current = []
     if current:

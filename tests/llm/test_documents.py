@@ -114,6 +114,16 @@ def test_repeated_passages_go_up_to_their_last_sentence(spark):
     assert found == {0: texts[0], 1: own[2] + own[3]}
 
 
+@pytest.mark.parametrize("turn", [1, 2, 3, 5, 8, 13, 20])
+def test_words_repeated_over_and_over_are_cut_alike(turn):
+    for start in range(20):
+        words = [f"w{start}x{i}" for i in range(turn)]
+        lengths = [len(part.split()) for part in repeated_passages.sentences(" ".join(words * 100))]
+        assert max(lengths) < repeated_passages.LONG_SENTENCE + turn
+        runs = Counter(run["hash"] for run in repeated_passages._runs(" ".join(words * 100)))
+        assert len(runs) <= 2 * turn + 4
+
+
 def test_benchmark_passages_by_brute_force(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(30)]
