@@ -9,6 +9,7 @@ sentences covered by any later place are removed.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run has at least this many sentences and words.
+# A run has at least this many sentences and words. Two characters of a script
+# without spaces between words count as a word.
 RUN_SENTENCES = 2
 RUN_WORDS = 20
 # Text without sentence ends is cut once a sentence has this many words: after
@@ -28,7 +30,13 @@ LONG_SENTENCE = 12
 # A run that holds more than one in this many of all runs is spread over tasks.
 HOT_ONE_IN = 1_000
 
-_WORD = re.compile(r"\S+\s*")
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese, with full-width punctuation.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+# Vowel signs and the like stay with the character before them.
+_SIGNS = "".join(c for c in map(chr, range(0x0E00, 0x3100)) if re.match(f"[{_UNSPACED}]", c) and unicodedata.category(c)[0] == "M")
+_CHARACTER = re.compile(f"[{_UNSPACED}][{_SIGNS}]*")
+_WORD = re.compile(rf"(?:[^\s{_UNSPACED}]+|{_CHARACTER.pattern})\s*")
+_ENDS = ".!?。！？｡"
 _SPANS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
 
 
@@ -40,7 +48,7 @@ def sentences(text: str | None) -> list[str]:
     for word in _WORD.findall(text or ""):
         current.append(word)
         bare = word.rstrip()
-        ends = bare[-1] in ".!?" or "\n" in word[len(bare):]
+        ends = bare[-1] in _ENDS or "\n" in word[len(bare):]
         if ends or (len(current) >= LONG_SENTENCE and (
             xxhash.xxh3_64_intdigest(bare.encode("utf-8")) % 4 == 0 or bare <= min(current[-LONG_SENTENCE:])
         )):
@@ -51,11 +59,18 @@ def sentences(text: str | None) -> list[str]:
     return found
 
 
+def _size(sentence: str) -> float:
+    """The words of a sentence."""
+    characters = len(_CHARACTER.findall(sentence))
+    return len((_CHARACTER.sub(" ", sentence) if characters else sentence).split()) + characters / 2
+
+
 def _runs(text: str | None) -> list[dict]:
     """The shortest long-enough runs that start or end at each sentence. Every
     longer run is made up of these."""
-    words = [sentence.lower().split() for sentence in sentences(text)]
-    ends = np.cumsum([0, *map(len, words)])
+    parts = sentences(text)
+    words = [part.lower().split() for part in parts]
+    ends = np.cumsum([0, *map(_size, parts)])
     numbers = np.arange(len(words) + 1)
     # Numbers of the first sentence and of the one after the last.
     after = np.maximum(numbers + RUN_SENTENCES, np.searchsorted(ends, ends + RUN_WORDS))
@@ -112,7 +127,7 @@ def _without(text: Column, covered: Column) -> Column:
                         drop[place["first"]] += 1
                         drop[place["last"] + 1] -= 1
                     gone = np.cumsum(drop)[:-1] > 0
-                    removed = sum(len(part.split()) for part, out in zip(parts, gone) if out)
+                    removed = int(sum(_size(part) for part, out in zip(parts, gone) if out))
                     text = "".join([part for part, out in zip(parts, gone) if not out])
                 rows.append({"text": text, "removed": removed})
             yield pa.array(rows, type=kind)

@@ -124,6 +124,23 @@ def test_words_repeated_over_and_over_are_cut_alike(turn):
         assert len(runs) <= 2 * turn + 4
 
 
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    rng = random.Random(9)
+
+    def written(first, last, size, end=""):
+        return "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(size)) + end
+
+    chinese = "".join(written("一", "龥", 30, "。") for _ in range(4))
+    thai = written("ก", "ฮ", 400)
+    own = [written("一", "龥", 50, "！") for _ in range(2)] + [written("ก", "ฮ", 90) for _ in range(2)]
+    texts = [own[0] + chinese, own[1] + chinese, own[2] + thai, own[3] + thai]
+    rows = repeated_passages.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows[:3]] == [texts[0], own[1], texts[2]]
+    assert rows[1].removed_words == len(chinese) // 2
+    assert rows[3].text.startswith(own[3]) and len(rows[3].text) < len(own[3]) + 80
+    assert "".join(repeated_passages.sentences("ที่นี่ " * 30 + "你好。Hello there! ")) == "ที่นี่ " * 30 + "你好。Hello there! "
+
+
 def test_benchmark_passages_by_brute_force(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(30)]
