@@ -34,14 +34,22 @@ def warc_records(pages: DataFrame, archives: int | None = None) -> DataFrame:
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
         F.lit("\r\n\r\n"), html, F.lit("\r\n\r\n"),
     )
-    archive = F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int")
-    rows = pages.select(archive.alias("archive"), "page_id", record.alias("record"))
-    # Only lengths are shuffled to find the offsets.
-    before = Window.partitionBy("archive").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.select("archive", "page_id", F.octet_length("record").alias("_size")).select(
-        "page_id", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("offset")
+    # Pages without a number are spread by their content.
+    place = F.when(F.col("page_id").isNotNull(), F.xxhash64("page_id")).otherwise(F.xxhash64("record"))
+    row = F.sha2(F.concat_ws(" ", F.col("page_id").cast("string"), "record").cast("binary"), 256)
+    rows = pages.select("page_id", record.alias("record")).select(
+        F.pmod(place, F.lit(archives)).cast("int").alias("archive"), "page_id", "record", row.alias("_row")
+    )
+    # Only lengths are shuffled to find the offsets. Equal rows share a list of
+    # offsets, and each takes its own from it.
+    before = Window.partitionBy("archive").orderBy("page_id", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.select("archive", "page_id", "_row", F.octet_length("record").alias("_size")).select(
+        "_row", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    ).groupBy("_row").agg(F.collect_list("_offset").alias("_offsets"))
+    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    return numbered.join(offsets, "_row").select(
+        "archive", F.sort_array("_offsets")[F.col("_number") - 1].alias("offset"), "page_id", "record"
     )
-    return rows.join(offsets, "page_id").select("archive", "offset", "page_id", "record")
 
 
 def record_digests(records: DataFrame) -> DataFrame:

@@ -229,6 +229,17 @@ def test_audit_locates_damage(spark):
     assert warc_fixity.audit_replicas(warc_fixity.record_digests(records), warc_fixity.record_digests(records)).isEmpty()
 
 
+def test_every_page_has_one_record(spark):
+    rows = [(None, "u", "a"), (None, "u", "b"), (None, "u", "b"), (1, "u", "c"), (1, "u", "c"), (1, "u", "dd"), (2, "u", "e")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = warc_fixity.warc_records(pages, archives=2).collect()
+    assert Counter((r.page_id, r.record.split("\r\n\r\n")[1]) for r in records) == Counter((i, html) for i, _, html in rows)
+    ends = {0: 0, 1: 0}
+    for r in sorted(records, key=lambda r: (r.archive, r.offset)):
+        assert r.offset == ends[r.archive]
+        ends[r.archive] += len(r.record)
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).select("doc_id", "text")
     assert near_duplicate_groups(none, 3, 85).isEmpty()
