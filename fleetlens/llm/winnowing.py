@@ -18,7 +18,9 @@ from fleetlens.llm.binding import let
 GRAM = 4
 WINDOW = 16
 # A unit is up to four characters of a word, with the white space before them.
-_UNIT = r"\s*+\S{1,4}|\s++$"
+# Where 16 or more characters follow without a space, as in Chinese or Thai, it
+# is a single one, so that an insertion does not shift all units after it.
+_UNIT = r"\s*+(?:\S(?=\S{16})|\S{1,4})|\s++$"
 # An entry packs a hash of 32 bits above a position counted down from here, so
 # that the smallest entry is the rightmost of the smallest hashes.
 _LAST = (1 << 31) - 1

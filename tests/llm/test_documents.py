@@ -95,6 +95,14 @@ def test_fingerprints_find_shared_passages(spark):
     assert rows[-1].fingerprint == rows[-2].fingerprint
 
 
+def test_fingerprints_outlast_an_insertion_in_text_without_spaces(spark):
+    rng = random.Random(10)
+    text = "".join(chr(rng.randint(ord("一"), ord("龥"))) for _ in range(400))
+    rows = spark.createDataFrame([(text, "新" + text)], "a string, b string")
+    like = rows.select(winnowing.fingerprint("a").alias("a"), winnowing.fingerprint("b").alias("b"))
+    assert like.select(winnowing.likeness(F.col("a"), F.col("b"))).first()[0] > 0.8
+
+
 def test_repeated_passages_keep_the_first_place(spark):
     rng = random.Random(4)
     passage = "".join(sentence(rng, 12) for _ in range(5))
