@@ -22,19 +22,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.pieces import PieceEncoder
+
 # The published split pattern of the rank files; L and N stand for the classes
 # of letters and numbers.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{l}{n}]+|\s+(?!\S)|\s+"
 
-# Distinct pieces of text whose ids a Python worker remembers. It bounds memory
-# only: a forgotten piece is encoded again.
-REMEMBERED_PIECES = 800_000
+# Pairs of tokens whose merge a Python worker remembers. It bounds memory only.
+REMEMBERED_PAIRS = 400_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -101,13 +103,13 @@ class MergeReplay:
     def _merge_of(self, left: int, right: int) -> int:
         """The rank of the merge that joins two tokens."""
         rank = self.ranks.get(self.token[left] + self.token[right], _NONE)
-        if len(self.merged) > 2_000_000:
+        if len(self.merged) > REMEMBERED_PAIRS:
             self.merged.clear()
         self.merged[left << 32 | right] = rank
         return rank
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """The token ids of every word."""
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of every word, as packed 32-bit integers."""
         if not words:
             return []
         # All words lie end to end. ``joins[i]`` is the rank of the merge that
@@ -180,65 +182,20 @@ class MergeReplay:
                     break
         merged = np.array(ids, dtype=np.int32)
         left = merged >= 0
-        upto = np.cumsum(left)[ends - 1]
-        return np.split(merged[left], upto[:-1])
-
-
-class _TextEncoder:
-    """Encodes blocks of texts, remembering the ids of pieces seen before."""
-
-    def __init__(self, ranks: dict[bytes, int], unlike: dict[str, str]):
-        self.splitter = _Splitter(unlike)
-        self.replay = MergeReplay(ranks)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Replays the merges over the distinct words of new pieces."""
-        split = {piece: self.splitter.words(piece) for piece in pieces}
-        words = list({word for parts in split.values() for word in parts})
-        ids = {
-            word: found.tobytes()
-            for word, found in zip(words, self.replay.encode([word.encode("utf-8") for word in words]))
-        }
-        for piece, parts in split.items():
-            self.known[piece] = b"".join([ids[word] for word in parts])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as packed 32-bit integers."""
-        cut = [_pieces(text) for text in texts]
-        known = self.known
-        new = {piece for pieces in cut for piece in pieces if piece not in known}
-        if new:
-            if len(known) + len(new) > REMEMBERED_PIECES:
-                known.clear()
-                new = {piece for pieces in cut for piece in pieces}
-            self._learn(new)
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
-
-
-_WIDE_SPACE = re.compile(r"\s |^ | \s| $")
-
-
-def _pieces(text: str) -> list[str]:
-    """Cuts a text before single spaces, where no word of the split pattern
-    crosses. Pieces next to other white space stay whole with it."""
-    if not _WIDE_SPACE.search(text):
-        first, *rest = text.split(" ")
-        return [first, *[" " + part for part in rest]]
-    parts = text.split(" ")
-    pieces = [parts[0]]
-    add = pieces.append
-    for part in parts[1:]:
-        if part and not part[0].isspace() and not pieces[-1][-1:].isspace():
-            add(" " + part)
-        else:
-            pieces[-1] += " " + part
-    return pieces
+        upto = (4 * np.cumsum(left)[ends - 1]).tolist()
+        packed = merged[left].tobytes()
+        return [packed[a:b] for a, b in zip([0, *upto], upto)]
+
+
+def _text_encoder(ranks: dict[bytes, int], unlike: dict[str, str]) -> PieceEncoder:
+    """Encodes texts by replaying the merges over words not seen before."""
+    replay = MergeReplay(ranks)
+    return PieceEncoder(lambda words: replay.encode([word.encode("utf-8") for word in words]), _Splitter(unlike).words)
 
 
 # One encoder per Python worker and rank file, so that what it remembers
 # serves all of the worker's tasks.
-_ENCODERS: dict[int, _TextEncoder] = {}
+_ENCODERS: dict[int, PieceEncoder] = {}
 
 
 class ByteBpe:
@@ -264,12 +221,12 @@ class ByteBpe:
             key = hash(tuple(sorted(unlike.items()))) ^ len(shared.value) ^ hash(tuple(shared.value)[-1000:])
             if key not in _ENCODERS:
                 _ENCODERS.clear()
-                _ENCODERS[key] = _TextEncoder(shared.value, unlike)
+                _ENCODERS[key] = _text_encoder(shared.value, unlike)
             encoder = _ENCODERS[key]
             for batch in batches:
                 rows = []
                 for start in range(0, len(batch), 1000):
-                    rows.extend(encoder.encode([text or "" for text in batch[start:start + 1000].to_pylist()]))
+                    rows.extend(encoder([text or "" for text in batch[start:start + 1000].to_pylist()]))
                 offsets = np.zeros(len(rows) + 1, dtype=np.int64)
                 np.cumsum([len(row) // 4 for row in rows], out=offsets[1:])
                 values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
@@ -283,17 +240,18 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            size = max(shared.value.values()) + 1
-            tokens: list[bytes | None] = [None] * size
+            tokens: list[bytes | None] = [None] * (max(shared.value.values()) + 1)
             for token, rank in shared.value.items():
                 tokens[rank] = token
+            table = pa.array(tokens, type=pa.large_binary())
             for batch in batches:
                 rows = batch.fill_null([]) if batch.null_count else batch
-                bounds = rows.offsets.to_numpy()
-                values = rows.values.to_numpy(zero_copy_only=False)
-                yield pa.array(
-                    [b"".join([tokens[i] for i in values[a:b].tolist()]) for a, b in zip(bounds[:-1], bounds[1:])],
-                    type=pa.binary(),
-                )
+                found = table.take(rows.flatten())
+                # The text of a row runs from its first token to its last.
+                starts = np.frombuffer(found.buffers()[1], dtype=np.int64)[found.offset:][:len(found) + 1]
+                sizes = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy(zero_copy_only=False))])
+                bounds = (starts[sizes] if len(found) else np.zeros(len(sizes), dtype=np.int64)).tolist()
+                content = found.buffers()[2] or b""
+                yield pa.array([bytes(content[a:b]) for a, b in zip(bounds, bounds[1:])], type=pa.binary())
 
         return bytes_of(ids)

@@ -14,6 +14,9 @@ from fleetlens.llm.byte_bpe import ByteBpe
 from fleetlens.llm.labelled_sample import hash_fold
 from fleetlens.llm.near_duplicates import near_duplicate_groups
 from fleetlens.llm.repeated_passages import remove_repeated_passages
+from fleetlens.llm.source_divergence import source_divergence
+from fleetlens.llm.token_files import read_token_files, write_token_files
+from fleetlens.scratch import work_dir
 from fleetlens.session import ship_package
 from fleetlens.sources.tables import table
 
@@ -153,3 +156,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text without the passages that an earlier document already has."""
     return remove_repeated_passages(_documents(spark, sf_dir))
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every text lies in a token file, with a checksum of its ids: the file
+    is written to the session's shared folder and read back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    folder = work_dir(spark, "token-files")
+    write_token_files(_documents(spark, sf_dir), folder, tokenizer, end_id=0)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms
+    mark each source."""
+    return source_divergence(_documents(spark, sf_dir))
