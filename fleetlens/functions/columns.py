@@ -101,6 +101,13 @@ def failures_sum_or_zero(failure: Column | str = "failure") -> Column:
     return F.coalesce(F.sum(_col(failure)).cast("long"), F.lit(0).cast("long"))
 
 
+def whole_number(text: Column | str, kind: str) -> Column:
+    """Text as an integer of the given SQL type. Text with anything but digits
+    and a sign (white space too), or out of range, gives null."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(kind))
+
+
 def strip_cr(line: Column | str = "line") -> Column:
     """Removes one trailing carriage return."""
     return F.regexp_replace(_col(line), r"\r\z", "")

@@ -183,6 +183,8 @@ def profile_aggregate(df: DataFrame, periods: Sequence[tuple[str, str, str]] = D
         F.sum("rows").cast("long").alias("rows"),
         F.sum("failure_rows").cast("long").alias("failure_rows"),
         F.sum("failure_sum").cast("long").alias("failure_sum"),
+        F.min(date_of(per_day)).alias("first_day"),
+        F.max(date_of(per_day)).alias("last_day"),
     )
 
 

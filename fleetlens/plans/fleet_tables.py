@@ -282,6 +282,11 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_ops.align_lines_by_header(_lines(spark, data_dir))
 
 
+def health_readings_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every health counter of every data line, by the names in the headers."""
+    return line_ops.health_readings(_lines(spark, data_dir))
+
+
 # File listings.
 
 def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,20 @@ def local_path(path: str) -> str:
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that the session reads ``path`` from (local, HDFS, object
+    stores), and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session reads
-    it from (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists."""
+    system, found = file_system(spark, path)
+    return bool(system.exists(found))
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in ``folder``; none if it is missing."""
+    system, found = file_system(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(found)] if system.exists(found) else []

@@ -8,15 +8,16 @@ presence are read per header layout and combined by column name.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from fleetlens.functions.columns import glob_to_regex
+from fleetlens.functions.columns import glob_to_regex, iso_date, whole_number
 from fleetlens.sources.dialect import CSV_DIALECT
 
 # The five leading columns, typed; all nullable.
@@ -33,6 +34,43 @@ DRIVE_DAY_TEXT_SCHEMA = StructType([
     StructField("date", StringType(), True), *DRIVE_DAY_SCHEMA.fields[1:]])
 
 
+# Lines end at a line feed alone; a carriage return before it is cut off later.
+LINES_OF_FILES = {"header": True, "mode": "PERMISSIVE", "lineSep": "\n", **CSV_DIALECT}
+
+
+def as_written(schema: StructType) -> StructType:
+    """The schema to read leading columns with, before :func:`leading_values`."""
+    return StructType([StructField(name, StringType()) for name in schema.fieldNames()])
+
+
+def leading_values(schema: StructType) -> list[Column]:
+    """The leading columns with the types of ``schema``. A line with no more
+    fields than these leaves its carriage return in the last one."""
+    names, out = schema.fieldNames(), []
+    for place, field in enumerate(schema):
+        text = F.col(field.name)
+        ends = functools.reduce(lambda a, b: a & b, [F.col(name).isNull() for name in names[place + 1:]], text.endswith("\r"))
+        value = F.when(ends, F.nullif(F.left(text, F.length(text) - 1), F.lit(""))).otherwise(text)
+        if isinstance(field.dataType, DateType):
+            value = iso_date(value)
+        elif not isinstance(field.dataType, StringType):
+            value = whole_number(value, field.dataType.simpleString())
+        out.append(value.alias(field.name))
+    return out
+
+
+def plain_path(path: Column | str) -> Column:
+    """A file's path as its owner wrote it; Spark's metadata escapes some
+    characters."""
+    return F.url_decode(F.replace(path if isinstance(path, Column) else F.col(path), F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(path: Column | str, root: str) -> Column:
+    """The part of a file URI or path after ``root``."""
+    marker = "\\Q" + root.rstrip("/") + "/\\E"
+    return F.element_at(F.split(path, marker, -1), -1)
+
+
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -44,16 +82,25 @@ def read_drive_days(spark: SparkSession, paths: str | Sequence[str],
     skipped and a trailing carriage return is dropped. A value that does not
     parse becomes null and the row is kept (``PERMISSIVE``). With
     ``with_file``, ``file_path`` names each row's file."""
-    df = (
-        spark.read.schema(schema)
-        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("enforceSchema", True)
-        .csv(_paths(paths))
+    df = spark.read.schema(as_written(schema)).options(**LINES_OF_FILES).csv(_paths(paths))
+    return _data_rows(df, schema, with_file)
+
+
+def _data_rows(df: DataFrame, schema: StructType, with_file: bool = True) -> DataFrame:
+    path = [plain_path("_metadata.file_path").alias("file_path")] if with_file else []
+    return df.select(*path, *leading_values(schema))
+
+
+def read_data_lines(spark: SparkSession, roots: str | Sequence[str], pattern: str = "*.csv") -> DataFrame:
+    """The unparsed lines (column ``line``) of all matching files below
+    ``roots``, without each file's first line and blank ones."""
+    whole_line = {**LINES_OF_FILES, "sep": "\x01", "quote": "\x00", "escape": "\x00"}
+    return (
+        spark.read.schema("line string").options(**whole_line)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .csv(_outermost(_paths(roots)))
     )
-    if with_file:
-        df = df.select(F.col("_metadata.file_path").alias("file_path"), *schema.fieldNames())
-    return df
 
 
 def read_csv_tree(spark: SparkSession, roots: str | Sequence[str], pattern: str = "*.csv",
@@ -64,14 +111,12 @@ def read_csv_tree(spark: SparkSession, roots: str | Sequence[str], pattern: str
     read once: roots inside another root are dropped before listing."""
     kept = _outermost(_paths(roots))
     df = (
-        spark.read.schema(schema)
-        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
-        .option("dateFormat", "yyyy-MM-dd")
+        spark.read.schema(as_written(schema)).options(**LINES_OF_FILES)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .csv(kept)
     )
-    return df.select(F.col("_metadata.file_path").alias("file_path"), *schema.fieldNames())
+    return _data_rows(df, schema)
 
 
 def _outermost(roots: list[str]) -> list[str]:

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import strip_cr
-from fleetlens.sources.dialect import CSV_DIALECT
+from fleetlens.functions.columns import iso_date, strip_cr, whole_number
+from fleetlens.sources.dialect import CSV_DIALECT, csv_field_count
 
 # Fifth comma-separated field equal to 1: the failure flag of a data line.
 FAILURE_LINE_PATTERN = "^[^,]*,[^,]*,[^,]*,[^,]*,1,"
@@ -130,13 +130,6 @@ def stray_header_lines(lines: DataFrame) -> DataFrame:
     return joined.where(_fingerprint(F.col("text")) == F.col("header_fp")).select("file_path", "line_no")
 
 
-def csv_field_count(text):
-    """Number of CSV fields of a line, honouring double quotes: quoted
-    sections are removed before counting the separating commas."""
-    unquoted = F.regexp_replace(text, '"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
 def malformed_csv_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines whose CSV field count differs from the number of
     fields in their file's header."""
@@ -217,6 +210,54 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
         elif kind == "string":
             value = raw
         else:
-            value = raw.try_cast(kind)
+            value = whole_number(raw, kind)
         out.append(value.alias(name))
     return parsed.select(*out)
+
+
+def _counter_places(lines: DataFrame) -> DataFrame:
+    """Where each header layout has its health counters: ``layout``, ``names``
+    and ``counters``, an array of (counter, normalized, raw) with the 0-based
+    places of the two columns. One row per layout."""
+    layouts = header_layouts(lines)
+    fields = layouts.select("layout", F.posexplode("_names").alias("place", "name"))
+    found = fields.select(
+        "layout", "place",
+        F.regexp_extract("name", "^smart_([0-9]{1,9})_(normalized|raw)$", 1).try_cast("int").alias("counter"),
+        F.regexp_extract("name", "^smart_([0-9]{1,9})_(normalized|raw)$", 2).alias("kind"),
+    ).where("counter IS NOT NULL")
+    each = found.groupBy("layout", "counter").agg(*[
+        F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(kind) for kind in ("normalized", "raw")])
+    return each.groupBy("layout").agg(F.collect_list(F.struct("counter", "normalized", "raw")).alias("counters")).join(
+        layouts.withColumnRenamed("_names", "names"), "layout")
+
+
+def health_readings(lines: DataFrame) -> DataFrame:
+    """One row per data line and health counter with a value: ``file_path``,
+    ``line_no``, ``date``, ``serial_number``, ``counter``, ``normalized`` and
+    ``raw``. Counters are taken from each file's header, so a new one needs no
+    change here. Values that are no 64-bit integers are null, and so are an
+    invalid date and an empty serial number.
+
+    Each line meets its file's layout, and through it the places of the counters.
+    Layouts are few, whatever the number of files."""
+    places = _counter_places(lines)
+    width = lines.where(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
+    layout_of = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
+    body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")).where(F.col("text") != "")
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = body.join(layout_of, "file_path").join(places, "layout").select(
+        "file_path", "line_no", "names", "counters",
+        F.from_csv("text", schema, {"mode": "PERMISSIVE", **CSV_DIALECT}).alias("f"),
+    ).withColumn("fields", F.array(*[f"f.c{i}" for i in range(width)]))
+
+    def named(name: str):
+        return F.try_element_at("fields", F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int"))
+
+    readings = F.transform("counters", lambda c: F.struct(
+        c["counter"].alias("counter"),
+        *[F.get("fields", c[kind]).try_cast("bigint").alias(kind) for kind in ("normalized", "raw")]))
+    return parsed.select(
+        "file_path", "line_no", iso_date(named("date")).alias("date"), named("serial_number").alias("serial_number"),
+        F.inline(F.filter(readings, lambda r: r["normalized"].isNotNull() | r["raw"].isNotNull())),
+    )

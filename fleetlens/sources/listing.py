@@ -10,25 +10,49 @@ file content is read.
 
 from __future__ import annotations
 
+import fnmatch
+import itertools
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import glob_to_regex
+from fleetlens.scratch import file_system
 
 ROOT_FOLDER_PATTERN = r"^q[0-9]_[0-9]{4}$"
 
 
 def list_files(spark: SparkSession, roots: list[str] | str, pattern: str | None = None) -> DataFrame:
-    """Lists files under ``roots`` recursively as ``path, length,
-    modification_time`` without reading their bytes. Spark's file source
-    skips empty files and names starting with ``_`` or ``.``; use a catalog
-    listing where those must count."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    paths = [roots] if isinstance(roots, str) else list(roots)
-    return reader.load(paths).select("path", "length", "modificationTime").withColumnRenamed(
-        "modificationTime", "modification_time")
+    """All files below ``roots``, on any file system, as ``path, length,
+    modification_time``: empty and hidden ones too, and only names that match
+    ``pattern`` if it is given. No file is opened. Folders are listed side by
+    side, level by level; the listing passes through Spark's driver, as that of
+    any file source does."""
+    matches = re.compile(fnmatch.translate(pattern or "*"))
+    rows, folders = [], [roots] if isinstance(roots, str) else list(roots)
+
+    def entries(folder: str) -> list[tuple[bool, str, int, int]]:
+        system, path = file_system(spark, folder)
+        if system.getScheme() == "file":
+            system = system.getRawFileSystem()  # The usual one hides checksum files.
+        return [
+            (status.isDirectory(), status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in system.listStatus(path)
+        ]
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        while folders:
+            level, folders = pool.map(entries, folders), []
+            for is_folder, path, length, modified in itertools.chain.from_iterable(level):
+                if is_folder:
+                    folders.append(path)
+                elif matches.match(path.rsplit("/", 1)[-1]):
+                    rows.append((path, length, modified))
+    rows = sorted(set(rows))
+    return spark.createDataFrame(rows, "path string, length long, modified long").select(
+        "path", "length", F.timestamp_millis("modified").alias("modification_time"))
 
 
 def _segments(listing: DataFrame) -> DataFrame:

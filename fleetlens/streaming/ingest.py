@@ -11,17 +11,9 @@ skips none.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.sources.csv_files import DRIVE_DAY_SCHEMA
-from fleetlens.sources.dialect import CSV_DIALECT
-
-
-def relative_path(path_col, root: str):
-    """The part of a file URI or path after ``root``."""
-    marker = "\\Q" + root.rstrip("/") + "/\\E"
-    return F.element_at(F.split(path_col, marker, -1), -1)
+from fleetlens.sources.csv_files import DRIVE_DAY_SCHEMA, LINES_OF_FILES, as_written, leading_values, plain_path, relative_path
 
 
 def ingest_daily_files(spark: SparkSession, watch_dir: str, table_dir: str, checkpoint_dir: str,
@@ -32,17 +24,14 @@ def ingest_daily_files(spark: SparkSession, watch_dir: str, table_dir: str, chec
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running and picks up files as they land."""
     reader = (
-        spark.readStream.schema(DRIVE_DAY_SCHEMA)
-        .options(header=True, mode="PERMISSIVE", **CSV_DIALECT)
-        .option("dateFormat", "yyyy-MM-dd")
+        spark.readStream.schema(as_written(DRIVE_DAY_SCHEMA)).options(**LINES_OF_FILES)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(watch_dir).select(
-        relative_path(F.col("_metadata.file_path"), watch_dir).alias("file_path"),
-        *DRIVE_DAY_SCHEMA.fieldNames(),
+        relative_path(plain_path("_metadata.file_path"), watch_dir).alias("file_path"), *leading_values(DRIVE_DAY_SCHEMA),
     )
     writer = (
         rows.writeStream.format("parquet")

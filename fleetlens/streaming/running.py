@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.columns import afr, failures_sum_or_zero, has_model, is_failure, iso_date
+from fleetlens.sinks import versions
 
 
 def _trigger(writer, available_now: bool):
@@ -33,15 +34,15 @@ def running_afr_by_model(spark: SparkSession, source_dir: str, schema: StructTyp
                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Starts the running per-model report: drive_days, failures (null as
-    0) and the unrounded rate over all cleaned rows seen so far, written to
-    ``table_dir`` after every batch."""
+    0) and the unrounded rate over all cleaned rows seen so far. Every batch
+    publishes a new version in ``table_dir``, which ``versions.published``
+    reads; readers always find a whole table."""
     rows = _arriving(spark, source_dir, schema, max_files_per_trigger)
     totals = rows.where(has_model("model")).groupBy("model").agg(
         F.count(F.lit(1)).alias("drive_days"), failures_sum_or_zero("failure").alias("failures"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("afr_percent", afr("failures", "drive_days")) \
-            .write.mode("overwrite").parquet(table_dir)
+        versions.publish(batch.withColumn("afr_percent", afr("failures", "drive_days")), table_dir)
 
     writer = (
         totals.writeStream.outputMode("complete")

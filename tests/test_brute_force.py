@@ -13,7 +13,7 @@ from fleetlens.sources import lines as line_ops
 from fleetlens.sources.tables import table
 
 def _as_int(text, bits):
-    if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+    if text is None or not re.fullmatch("[+-]?[0-9]+", text):
         return None
     value = int(text)
     return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
@@ -104,3 +104,34 @@ def test_archive_readers_match_python(spark, scale):
         counts[row[4] or None] = counts.get(row[4] or None, 0) + 1
     ok, msg = same_rows(archives.zip_model_counts(arch).collect(), list(counts.items()))
     assert ok, msg
+
+
+def test_health_readings_line_by_line(spark):
+    lines = table(spark, data_dir("odd"), "snapshot_lines")
+    # A made-up file with a new counter, swapped columns and values of all kinds.
+    made_up = [(1, "serial_number,smart_9999_raw,date,smart_1_raw,smart_1_normalized\r"), (2, 'S1,5,2026-01-01,,"7"\r'),
+               (3, ",x,2026-13-01,-3,9223372036854775808"), (4, ""), (5, "S2"), (6, "S3,,2026-01-02,,")]
+    lines = lines.unionByName(spark.createDataFrame([("new.csv", n, text) for n, text in made_up], "file_path string, line_no long, line string"))
+    rows = lines.collect()
+    headers = {r.file_path: r.line.removesuffix("\r").split(",") for r in rows if r.line_no == 1}
+
+    def number(text):
+        return int(text) if text and re.fullmatch("[+-]?[0-9]+", text) and -2**63 <= int(text) < 2**63 else None
+
+    want = []
+    for r in rows:
+        text = r.line.removesuffix("\r")
+        if r.line_no == 1 or not text:
+            continue
+        values = dict(zip(reversed(headers[r.file_path]), reversed((next(csv.reader([text])) + [""] * 200)[:len(headers[r.file_path])])))
+        try:
+            day = dt.date.fromisoformat(values.get("date", ""))
+        except ValueError:
+            day = None
+        for n in {int(m[1]) for name in values if (m := re.fullmatch("smart_([0-9]+)_(raw|normalized)", name))}:
+            pair = [number(values.get(f"smart_{n}_{kind}")) for kind in ("normalized", "raw")]
+            if pair != [None, None]:
+                want.append((r.file_path, r.line_no, day, values.get("serial_number") or None, n, *pair))
+    found = [tuple(r) for r in line_ops.health_readings(lines).collect()]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    assert ("new.csv", 2, dt.date(2026, 1, 1), "S1", 9999, None, 5) in found

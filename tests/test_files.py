@@ -158,16 +158,27 @@ def test_stray_headers_and_counts(spark):
     assert [(r["position"], r["name"]) for r in cols] == [(1, "h1"), (2, "h2")]
 
 
-def test_zip_members_opened_by_path(spark, scratch):
-    make_zip(os.path.join(scratch, "q1.zip"))
-    make_zip(os.path.join(scratch, "q2.zip"))
-    paths = spark.createDataFrame([(os.path.join(scratch, "q1.zip"),), (os.path.join(scratch, "q2.zip"),)], "path string")
-    by_path = archives.zip_lines_at_paths(spark, paths)
-    in_rows = archives.zip_lines(archives.read_archives(spark, scratch))
-    strip = F.regexp_replace("archive", "^file:", "")
-    a = sorted(tuple(r) for r in by_path.select(strip.alias("a"), "member", "line_no", "line").collect())
-    b = sorted(tuple(r) for r in in_rows.select(strip.alias("a"), "member", "line_no", "line").collect())
-    assert a == b and len(a) == 14
+def test_members_are_cut_and_unpacked_apart(spark, scratch, monkeypatch):
+    # Made-up members in every way of packing, read a few bytes at a time.
+    monkeypatch.setattr(archives, "PIECE_BYTES", 7)
+    texts = {"a.csv": "h1,h2\r\n1,é\r\n\n2,x\ry", "b.csv": "", "c.csv": "h\n", "d.csv": "\n" * 5, "e.csv": "long " * 9000}
+    with zipfile.ZipFile(os.path.join(scratch, "all.zip"), "w") as zf:
+        for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2):
+            for name, text in texts.items():
+                zf.writestr(f"{method}/{name}", text, compress_type=method)
+        zf.writestr("bad.csv", b"h\n\xff\n")
+    packed = archives.packed_members(archives.read_archives(spark, scratch))
+    assert packed.rdd.getNumPartitions() >= 4
+    assert packed.select(F.spark_partition_id()).distinct().count() > 1
+    headers = {r["member"]: r["header"] for r in packed.select("member", "header").collect()}
+    found = {name: {} for name in headers}
+    for r in archives.member_lines(packed).collect():
+        found[r["member"]][r["line_no"]] = r["line"]
+    for name, lines in found.items():
+        text = texts.get(name.split("/")[-1], "h\n\ufffd\n")
+        want = text.removesuffix("\n").split("\n") if text else []
+        assert lines == dict(enumerate(want, 1))
+        assert headers[name] == text.split("\n")[0].removesuffix("\r")
 
 
 def test_zipped_equals_unzipped(spark, scratch):
