@@ -10,31 +10,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The component of every id that has a link to another: the columns
     ``id`` and ``component``, its smallest id.
 
-    ``links`` has the columns ``a`` and ``b``. In every round each id joins its
-    smallest smaller neighbour, and joined ids are merged into one, so the
-    links left shrink quickly. Each round is checkpointed.
+    ``links`` has the columns ``a`` and ``b``. In every round each id takes the
+    smallest component among its neighbours, and then the component of that id,
+    so names travel twice as far each time. Each round is checkpointed.
     """
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
-    labels = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
-    while not links.isEmpty():
-        joined = _roots(links.groupBy("b").agg(F.min("a").alias("root")).withColumnRenamed("b", "node"))
-        labels = _relabel(labels, "component", joined).checkpoint()
-        links = _relabel(_relabel(links, "a", joined), "b", joined).where("a <> b")
-        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    return labels
-
-
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    named = roots.select(F.col("node").alias(column), "root")
-    return rows.join(named, column, "left").withColumn(column, F.coalesce("root", column)).drop("root")
-
-
-def _roots(parents: DataFrame) -> DataFrame:
-    """Follows parents to their roots, doubling the distance every time."""
-    parents = parents.checkpoint()
+    pairs = links.where("a <> b").select(F.explode(F.array(
+        F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other"))
+    )).alias("pair")).select("pair.*").distinct().checkpoint()
+    labels = pairs.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
     while True:
-        above = parents.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-        further = parents.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("_moved")).checkpoint()
-        if further.where("_moved").isEmpty():
-            return further.drop("_moved")
-        parents = further.drop("_moved")
+        near = pairs.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(F.min("component").alias("near"))
+        lowest = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("lowest"))
+        above = labels.select(F.col("id").alias("lowest"), F.col("component").alias("above"))
+        moved = lowest.join(above, "lowest").select("id", "above", (F.col("above") < F.col("component")).alias("moved")).checkpoint()
+        labels = moved.select("id", F.col("above").alias("component"))
+        if moved.where("moved").isEmpty():
+            return labels

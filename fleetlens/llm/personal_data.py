@@ -1,8 +1,8 @@
 """Finding and masking personal data, in Spark SQL functions alone.
 
 Strict formats (with range and checksum tests) always count. Looser candidates,
-such as phone numbers without a country code or e-mail addresses written with
-"at" and "dot", are judged by weak supervision: a format labeler, a gazetteer
+such as phone numbers without a country code, e-mail addresses written with
+"at" and "dot", or access keys and other secrets, are judged by weak supervision: a format labeler, a gazetteer
 labeler and a context labeler vote on every candidate of the corpus,
 expectation-maximisation estimates how reliable each labeler is, and the
 resulting labels train a small classifier over a candidate's votes and shape.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.binding import let
 
 KINDS = ("email", "ip", "card", "phone")
+# Kinds in the order of spans with the same start. Secrets have no strict format.
+ALL_KINDS = (*KINDS, "secret")
 
 # The strict format of each kind. Possessive quantifiers and the tests of what
 # stands before keep the search linear on any text; they match the same spans
@@ -30,22 +32,28 @@ _STRICT = {
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Looser candidates for two of the kinds.
+# Looser candidates. A secret is a long run of letters and digits.
 _LOOSE = {
     "email": r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,63}+){1,4}+",
     "phone": r"(?<![\d+.()-])(?<![\d+.()-] )\(?\d{2,5}\)?[ /-]\d{3,4}(?:[ -]\d{2,5}){1,3}+(?![ .-]?\d)",
+    "secret": r"(?<![\w+/=-])(?=[\w+/=-]{16})(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[\w+/=-]{16,}+",
 }
-# Well-known values that start a phone number or end a mail domain.
+# Well-known values: the start of a phone number, the end of a mail domain, and the
+# forms of common access keys and digests.
 _KNOWN = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|nl|eu)$",
     "phone": r"^\(?(?:0|800|833|844|855|866|877|888|900)",
+    "secret": r"^(?:AKIA|gh[pousr]_|sk-|xox[abp]-|eyJ)|^(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})$",
 }
 # Words that announce a value shortly before it.
 _CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|mail|contact|write|kontakt|courriel|correo)\b[^.!?\n]{0,25}$",
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|telefon|téléphone|teléfono)\b[^!?\n]{0,25}$",
+    "secret": r"""(?i)(?:token|secret|passw(?:or)?d|passwort|api.?key|access.?key|credential|auth|bearer)\w{0,10}["']? {0,2}[:= ] {0,2}["']?$""",
 }
 _CONTEXT_CHARS = 40
+# Digits of a phone number, characters of the others.
+_USUAL_SIZE = {"email": (10, 60), "phone": (9, 12), "secret": (20, 200)}
 _STEP = 256
 
 
@@ -130,13 +138,13 @@ def _candidates_of(text: Column, kind: str) -> Column:
         key = F.concat_ws(
             "|",
             F.lit(kind),
-            _flag(size.between(9, 12) if kind == "phone" else size.between(10, 60)),
+            _flag(size.between(*_USUAL_SIZE[kind])),
             _flag(value.rlike(_KNOWN[kind])),
             _flag(m["before"].rlike(_CONTEXT[kind])),
             F.concat(_flag(value.rlike(r"[()\[\]]")), _flag(value.rlike(" ")), _flag(value.rlike("-"))),
         )
         return F.struct(
-            m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("nth"), m["end"].alias("end"),
+            m["start"].alias("start"), F.lit(ALL_KINDS.index(kind)).alias("nth"), m["end"].alias("end"),
             F.lit(kind).alias("kind"), key.alias("key"),
         )
 

@@ -37,7 +37,7 @@ LEAST_SAVING = 3
 # compressor does not search the last bytes of its input, and the fixed cost of
 # a compressed block then falls on both sides alike.
 _FRAME = b"<text window>"
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 250_000
 
 
 def _words(text: str | None) -> list[str]:

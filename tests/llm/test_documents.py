@@ -257,3 +257,25 @@ def test_empty_tables(spark):
     toxicity.fit_toxicity(none, labels)
     quality.fit_quality(none, labels)
     assert personal_data.learn_candidates(none) == {}
+
+
+def test_secrets_are_told_from_other_long_words(spark):
+    # Access keys, article numbers and texts invented for this test.
+    rng = random.Random(11)
+    texts, planted = [], {}
+    for i in range(300):
+        words = sentence(rng, 30).split()
+        code = "".join(rng.choices("0123456789abcdef", k=40))
+        if i % 3 == 0:
+            words[12] = f'{rng.choice(["token", "api_key", "PASSWORD"])} = "{code}"'
+            planted[i] = code
+        elif i % 3 == 1:
+            words[12] = f"article-{code[:9]}-{i}-red"
+        texts.append(" ".join(words))
+    docs = documents(spark, [*texts, *ODD])
+    spans = personal_data.personal_spans("text", personal_data.learn_candidates(docs))
+    found = {r.doc_id: r for r in docs.select("doc_id", spans.alias("spans"), personal_data.mask_spans("text", spans).alias("masked")).collect()}
+    caught = {i: [texts[i][s.start:s.end] for s in r.spans] for i, r in found.items() if r.spans}
+    right = sum(values == [planted.get(i)] for i, values in caught.items())
+    assert right / len(planted) >= 0.95 and right / len(caught) >= 0.95
+    assert all(planted[i] not in found[i].masked and "[SECRET]" in found[i].masked for i in caught if i in planted)
