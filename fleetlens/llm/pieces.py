@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 # Bytes of remembered pieces per Python worker, with what Python itself needs for
 # an entry. It bounds memory only: a forgotten piece is encoded again.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 300 << 20
 _ENTRY = 190
 
 _WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]")
