@@ -21,6 +21,7 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,11 @@ def _words(piece: str) -> list[str]:
     return _WORDS.findall(piece) if piece.isascii() or max(piece) < "ɐ" else [piece]
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> PieceEncoder:
     """Encodes texts with a byte-level tokenizer, given as its JSON text. The names
-    of special tokens in a text are ordinary text."""
+    of special tokens in a text are ordinary text. A Python worker keeps its encoder,
+    with the pieces it remembers, for its next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core.
     library = Tokenizer.from_str(tokenizer)
     library.encode_special_tokens = True
