@@ -12,7 +12,7 @@ lines. Splitting and CSV parsing use Spark's own functions (``split``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import iso_date, strip_cr, whole_number
@@ -166,6 +166,14 @@ def matching_lines(lines: DataFrame, pattern: str = FAILURE_LINE_PATTERN) -> Dat
     return lines.where(F.col("line").rlike(pattern)).select("file_path", "line_no", "line")
 
 
+def _all_fields(text: str, width: int) -> Column:
+    """The first ``width`` CSV fields of a line as an array. The line is parsed
+    once, however often later steps mention a field."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.array(F.from_csv(text, schema, {"mode": "PERMISSIVE", **CSV_DIALECT}))
+    return F.transform(parsed, lambda row: F.array(*[row[f"c{i}"] for i in range(width)]))[0]
+
+
 def header_layouts(lines: DataFrame) -> DataFrame:
     """Distinct header layouts: ``layout`` (a 64-bit id of the header text)
     and the field names. Layouts are few, whatever the number of files."""
@@ -186,21 +194,12 @@ def align_lines_by_header(lines: DataFrame, columns=ALIGNED_COLUMNS) -> DataFram
     layouts = spark.createDataFrame([(r["layout"], r["header"].split(",")) for r in found],
                                     "layout long, _names array<string>")
     width = max([len(r["header"].split(",")) for r in found] or [1])
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
     file_layout = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")) \
         .where(F.col("text") != "")
     joined = body.join(file_layout, "file_path", "left") \
-        .join(F.broadcast(layouts), "layout", "left")
-    parsed = joined.select(
-        "file_path", "line_no",
-        F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE", **CSV_DIALECT}).alias("_r"),
-        "_names",
-    ).select(
-        "file_path", "line_no",
-        F.array(*[F.col("_r").getField(f"c{i}") for i in range(width)]).alias("_fields"),
-        "_names",
-    )
+        .join(layouts, "layout", "left")
+    parsed = joined.select("file_path", "line_no", _all_fields("text", width).alias("_fields"), "_names")
     out = [F.col("file_path"), F.col("line_no")]
     for name, kind in columns:
         pos = F.array_position("_names", F.lit(name))
@@ -245,11 +244,8 @@ def health_readings(lines: DataFrame) -> DataFrame:
     width = lines.where(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",", -1)))).first()[0] or 1
     layout_of = file_headers(lines).select("file_path", F.xxhash64("header").alias("layout"))
     body = lines.where(F.col("line_no") > 1).select("file_path", "line_no", strip_cr("line").alias("text")).where(F.col("text") != "")
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = body.join(layout_of, "file_path").join(places, "layout").select(
-        "file_path", "line_no", "names", "counters",
-        F.from_csv("text", schema, {"mode": "PERMISSIVE", **CSV_DIALECT}).alias("f"),
-    ).withColumn("fields", F.array(*[f"f.c{i}" for i in range(width)]))
+        "file_path", "line_no", "names", "counters", _all_fields("text", width).alias("fields"))
 
     def named(name: str):
         return F.try_element_at("fields", F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int"))

@@ -11,6 +11,7 @@ from conftest import data_dir
 from fleetlens.functions.rules import rules_from_table
 from fleetlens.operators import approx, profile, reliability, risk
 from fleetlens.sources import lines as line_ops
+from fleetlens.sinks.versions import published
 from fleetlens.sources.tables import table
 from fleetlens.streaming.ingest import ingest_daily_files
 from fleetlens.streaming.running import running_afr_by_model
@@ -105,7 +106,7 @@ def test_running_report_equals_batch(spark, scratch, drives):
     for b in range(3):
         drives.where(bucket == b).write.mode("append").parquet(source)
         running_afr_by_model(spark, source, drives.schema, target, ckpt).awaitTermination()
-    streamed = spark.read.parquet(target).select("model", "drive_days", "failures", "afr_percent")
+    streamed = published(spark, target).select("model", "drive_days", "failures", "afr_percent")
     batch = profile.failure_rate_by_model(drives.where(F.col("model") != ""), 0).where(F.col("model").isNotNull())
     ok, msg = same_rows(streamed.collect(), batch.collect())
     assert ok, msg
