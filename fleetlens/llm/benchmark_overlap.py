@@ -1,10 +1,15 @@
 """Finding the passages of benchmark items inside documents.
 
-All benchmark passages go into one Aho-Corasick automaton over normalised
-words, and every text is scanned once. A passage is a window of consecutive
-words of an item; an item of fewer words is one passage as a whole. Words are
-runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z
+All benchmark items go into one Aho-Corasick automaton over normalised words,
+and every text is scanned once. A passage is a window of consecutive words of
+an item; an item of fewer words is one passage as a whole. Words are runs of
+ASCII letters and digits and of all characters beyond ASCII, with A-Z
 lower-cased.
+
+Items are cut into blocks of half a window, one after the other, so every
+window holds a whole block. The automaton finds the blocks, and the few windows
+around a found block are then looked up. That takes far less memory than an
+automaton over all windows: about 100 MB a task for each MiB of benchmark text.
 """
 
 from __future__ import annotations
@@ -20,8 +25,6 @@ from pyspark.sql import functions as F
 WINDOW_WORDS = 13
 # A text is contaminated if at least one word in this many lies in a passage.
 CONTAMINATED_ONE_IN = 20
-# Benchmark text per automaton, which bounds what each task holds.
-AUTOMATON_BYTES = 1 << 20
 
 _ALPHABET = 64
 
@@ -59,20 +62,33 @@ class PassageAutomaton:
             self.length += 1
         self.codes = {word: self._code(n + 1) for word, n in vocabulary.items()}
         self.other = self._code(0)
-        owners: dict[str, tuple[int, set[str]]] = {}
+        self.window = window
+        self.block = (window + 1) // 2
+        # The items that hold each passage.
+        self.passages: dict[str, frozenset[str] | set[str]] = {}
+        lengths: dict[str, int] = {}
         for item, words in texts:
-            codes = [self.codes[word] for word in words]
-            for start in range(max(1, len(codes) - window + 1) if codes else 0):
-                passage = codes[start:start + window]
-                ids = owners.setdefault("".join(passage), (len(passage), set()))[1]
-                if item is not None:
-                    ids.add(item)
+            codes = "".join([self.codes[word] for word in words])
+            owner = frozenset() if item is None else frozenset([item])
+            size = min(window, len(words)) * self.length
+            for start in range(0, len(codes) - size + 1, self.length) if words else ():
+                self._add_passage(codes[start:start + size], owner)
+            part = self.block if len(words) >= window else len(words)
+            for start in range(0, len(words) - part + 1, part) if words else ():
+                lengths[codes[start * self.length:(start + part) * self.length]] = part
         self.automaton = ahocorasick.Automaton()
-        for passage, found in owners.items():
-            self.automaton.add_word(passage, found)
-        self.empty = not owners
+        for block, words_in_block in lengths.items():
+            self.automaton.add_word(block, words_in_block)
+        self.empty = not lengths
         self.automaton.make_automaton()
 
+    def _add_passage(self, passage: str, owner: frozenset[str]) -> None:
+        known = self.passages.setdefault(passage, owner)
+        if not owner <= known:
+            if isinstance(known, frozenset):
+                known = self.passages[passage] = set(known)
+            known |= owner
+
     def _code(self, number: int) -> str:
         digits = []
         for place in range(self.length):
@@ -89,17 +105,27 @@ class PassageAutomaton:
         if self.empty or not words:
             return result
         code, other = self.codes.get, self.other
-        stretches: list[list[int]] = []
+        coded = "".join([code(word, other) for word in words])
+        found: list[tuple[int, int]] = []
         items: set[str] = set()
-        for end, (length, ids) in self.automaton.iter("".join([code(word, other) for word in words])):
+        tried = 0
+        for end, length in self.automaton.iter(coded):
             last = end // self.length
             first = last - length + 1
-            items |= ids
-            # Passages arrive by their last word; a longer one may reach back
-            # over several earlier stretches.
-            while stretches and first <= stretches[-1][1] + 1:
-                first = min(first, stretches.pop()[0])
-            stretches.append([first, last])
+            # A block may be a short item as a whole, and part of windows.
+            starts = range(max(tried, last - self.window + 1), min(first, len(words) - self.window) + 1)
+            tried = max(tried, starts.stop)
+            for start, size in [(first, length), *((start, self.window) for start in starts)]:
+                owners = self.passages.get(coded[start * self.length:(start + size) * self.length])
+                if owners is not None:
+                    found.append((start, start + size - 1))
+                    items |= owners
+        stretches: list[list[int]] = []
+        for first, last in sorted(found):
+            if stretches and first <= stretches[-1][1] + 1:
+                stretches[-1][1] = max(stretches[-1][1], last)
+            else:
+                stretches.append([first, last])
         if stretches:
             places = [match.span() for match in _WORD.finditer(text)]
             result["hits"] = [
@@ -130,28 +156,11 @@ def find_benchmark_passages(
     items whose passages occur, sorted.
 
     A column of that name is replaced. Null texts have no words. An item
-    without an id marks words but is not listed. ``benchmark`` (item_id, text)
-    is read in blocks of about ``AUTOMATON_BYTES``; each block's automaton goes
-    over the documents once, and the result is checkpointed between blocks.
+    without an id marks words but is not listed. The whole ``benchmark``
+    (item_id, text) is sent to every task: it is a set of tests, not a corpus.
     """
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text IS NOT NULL")
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // AUTOMATON_BYTES
-    found: Column | None = None
-    for block in range(blocks):
-        mine = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct()
-        scanned = documents.withColumn("_found", _scan("text", [tuple(row) for row in mine.collect()], window))
-        if block == 0:
-            documents = scanned.withColumn(into, F.col("_found")).drop("_found")
-        else:
-            documents = scanned.withColumn(into, F.struct(
-                F.col(f"{into}.n_words"),
-                F.concat(f"{into}.hits", "_found.hits").alias("hits"),
-                F.array_sort(F.array_union(f"{into}.items", "_found.items")).alias("items"),
-            )).drop("_found")
-        if block + 1 < blocks:
-            documents = documents.checkpoint()
-    return documents
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
+    return documents.withColumn(into, _scan("text", [tuple(row) for row in items.collect()], window))
 
 
 def words_hit(overlap: str = "overlap") -> Column:

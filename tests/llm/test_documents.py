@@ -174,6 +174,37 @@ def test_benchmark_passages_by_brute_force(spark):
         assert (row.n_words, row.n_hit, row["items"]) == (len(text), len(hit), sorted(which))
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 6, 13])
+def test_every_benchmark_passage_is_found(window):
+    rng = random.Random(window)
+    items = [(str(i), " ".join(rng.choices("abc", k=rng.randint(0, 18)))) for i in range(12)]
+    automaton = benchmark_overlap.PassageAutomaton([*items, (None, "b a")], window)
+    for _ in range(200):
+        text = rng.choices("abcd", k=rng.randint(0, 30))
+        hit, which = set(), set()
+        for item, passage in [*items, (None, "b a")]:
+            own = passage.split()
+            for start in range(max(1, len(own) - window + 1) if own else 0):
+                part = own[start:start + window]
+                for at in range(len(text) - len(part) + 1):
+                    if text[at:at + len(part)] == part:
+                        hit.update(range(at, at + len(part)))
+                        which.add(item)
+        found = automaton.scan(" ".join(text))
+        assert {i for h in found["hits"] for i in range(h["first"], h["last"] + 1)} == hit
+        assert found["items"] == sorted(which - {None})
+
+
+def test_a_large_benchmark_takes_one_scan(spark):
+    rng = random.Random(12)
+    items = [(str(i), sentence(rng, 4500)) for i in range(100)]
+    docs = documents(spark, [*(text[7000:7700] for _, text in items), *ODD])
+    found = benchmark_overlap.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id string, text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    listed = {r.doc_id: r["items"] for r in found.select("doc_id", "overlap.items").collect()}
+    assert listed == {i: [str(i)] if i < 100 else [] for i in range(100 + len(ODD))}
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Invented addresses and numbers.
     texts = ["mail a.b@x.example.org now", "ip 10.0.0.256 or 10.0.0.1", "4111 1111 1111 1111 and 4111111111111112", "call +1 (555) 010-1234.", *ODD]
