@@ -88,3 +88,14 @@ def period_label_of_date(d: Column, periods: Sequence[tuple[str, str, str]] = DE
     if expr is None:
         return F.lit(OTHER_PERIOD)
     return expr.otherwise(F.lit(OTHER_PERIOD))
+
+
+def may_lie_in_periods(date: Column | str = "date",
+                       periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS) -> Column:
+    """False for rows whose date, as a date or YYYY-MM-DD text, is outside every
+    period. Dates in that spelling sort as text, so a scan skips the data of other
+    days before anything is parsed. Text that is no date may pass."""
+    expr = F.lit(False)
+    for _, start, end in periods:
+        expr = expr | _col(date).between(F.lit(start), F.lit(end))
+    return expr

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import afr, failures_sum_or_zero, has_model, valid_capacity
 from fleetlens.functions.rules import (
     DEFAULT_PERIODS, DEFAULT_RULES, OTHER_PERIOD, manufacturer,
-    period_label_of_date,
+    may_lie_in_periods, period_label_of_date,
 )
 from fleetlens.operators.reliability import date_of
 
@@ -97,8 +97,10 @@ def monthly_afr_by_manufacturer(df: DataFrame, rules: Sequence[tuple[str, str]]
 
 def _two_quarters(df: DataFrame, periods) -> DataFrame:
     """Per model, drive-days and failures in each of the two quarters, by
-    conditional aggregation in one grouping (no join of the quarters)."""
-    per = _model_quarter(df, periods).where(F.col("quarter").isin(FIRST_QUARTER, SECOND_QUARTER))
+    conditional aggregation in one grouping (no join of the quarters). Only
+    the days of the two quarters are read."""
+    wanted = [period for period in periods if period[0] in (FIRST_QUARTER, SECOND_QUARTER)]
+    per = _model_quarter(df.where(may_lie_in_periods("date", wanted)), periods).where(F.col("quarter").isin(FIRST_QUARTER, SECOND_QUARTER))
 
     def pick(col: str, label: str):
         return F.sum(F.when(F.col("quarter") == label, F.col(col))).cast("long")

@@ -24,7 +24,7 @@ from fleetlens.functions.columns import (
 )
 from fleetlens.functions.rules import (
     DEFAULT_PERIODS, DEFAULT_RULES, OTHER_PERIOD, manufacturer,
-    period_label_of_date,
+    may_lie_in_periods, period_label_of_date,
 )
 
 DEFAULT_MIN_DRIVE_DAYS = 50_000
@@ -229,10 +229,10 @@ def reliability_report_by_quarter(df: DataFrame, rules: Sequence[tuple[str, str]
                                   periods: Sequence[tuple[str, str, str]] = DEFAULT_PERIODS,
                                   min_drive_days: int = DEFAULT_MIN_DRIVE_DAYS) -> DataFrame:
     """The reliability report computed separately for each reporting quarter;
-    rows outside every quarter are left out. Rows are first aggregated per
-    (date text, model), so the date is parsed and labelled once per group,
-    not once per row."""
-    per_day = model_aggregate(df, ("date",))
+    rows outside every quarter are left out, mostly without being read. Rows
+    are first aggregated per (date text, model), so the date is parsed and
+    labelled once per group, not once per row."""
+    per_day = model_aggregate(df.where(may_lie_in_periods("date", periods)), ("date",))
     labelled = per_day.withColumn("quarter", period_label_of_date(date_of(per_day), periods)) \
         .where(F.col("quarter") != F.lit(OTHER_PERIOD))
     agg = labelled.groupBy("quarter", "model").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from conftest import data_dir
 from fleetlens.functions.rules import rules_from_table
-from fleetlens.operators import approx, profile, reliability, risk
+from fleetlens.operators import approx, breakdowns, profile, reliability, risk
 from fleetlens.sources import lines as line_ops
 from fleetlens.sinks.versions import published
 from fleetlens.sources.tables import table
@@ -72,6 +72,15 @@ def test_report_plan_scans_once_without_python(drives, rules):
     assert "smart_9_raw" not in scan
 
 
+@pytest.mark.parametrize("report", [
+    reliability.reliability_report_by_quarter, breakdowns.model_afr_change, breakdowns.models_added_retired,
+])
+def test_quarter_reports_read_only_their_days(drives, report):
+    plan = report(drives)._jdf.queryExecution().executedPlan().toString()
+    days = "And(GreaterThanOrEqual(date,2025-07-01),LessThanOrEqual(date,2025-09-30))"
+    assert days in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+
+
 def test_sql_form_agrees_with_model_stats(spark, drives, rules):
     reliability.register_drives(reliability.clean_drive_days(drives, rules), "drives")
     sql = {r["model"]: (r["drive_days"], r["afr_percent"]) for r in reliability.top_afr_sql(spark, "drives", 1000, 100).collect()}
