@@ -16,6 +16,9 @@ from fleetlens.functions.columns import has_model, is_failure, iso_date
 
 VALIDATION_RULES = ("bad_date", "no_model", "bad_capacity", "bad_failure")
 
+# Rows that one task groups at a time. Larger tables take more tasks.
+ROWS_PER_TASK = 500_000
+
 
 def column_fill_rates(df: DataFrame) -> DataFrame:
     """Per column of the table, in table order: rows holding a value (an
@@ -35,6 +38,12 @@ def column_fill_rates(df: DataFrame) -> DataFrame:
     ).orderBy("pos").drop("pos")
 
 
+def _tasks_for(df: DataFrame) -> int:
+    """How many tasks group the rows of ``df``, so that the memory of one does
+    not grow with the table. Counting the rows of a Parquet table reads no values."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
+
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns (nulls equal to nulls);
     rows differing in any column are all kept."""
@@ -62,10 +71,10 @@ def duplicate_drive_days(df: DataFrame) -> DataFrame:
     """(date text, serial) groups holding two or more rows, with the number
     of distinct whole rows and whether the copies disagree on failure. Only
     the key, the failure flag and a whole-row fingerprint are shuffled, once,
-    keyed by (date, serial); the distinct count reuses that partitioning, and
-    the fingerprint stands for the row in it."""
+    keyed by (date, serial), over tasks in proportion to the rows; the distinct
+    count reuses that partitioning, and the fingerprint stands for the row in it."""
     keyed = df.select("date", "serial_number", "failure", row_fingerprint(df).alias("_row")) \
-        .repartition("date", "serial_number")
+        .repartition(_tasks_for(df), "date", "serial_number")
     return (
         keyed.groupBy("date", "serial_number")
         .agg(
