@@ -46,8 +46,9 @@ def _tasks_for(df: DataFrame) -> int:
 
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns (nulls equal to nulls);
-    rows differing in any column are all kept."""
-    return df.distinct()
+    rows differing in any column are all kept. Few rows repeat, so they are dealt
+    out first: a grouping before that would hold nearly all of them and spill."""
+    return df.repartition(_tasks_for(df), *[F.col(f"`{c}`") for c in df.columns]).distinct()
 
 
 def write_distinct_rows(df: DataFrame, path: str) -> str:

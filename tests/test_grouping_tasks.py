@@ -14,3 +14,10 @@ def test_duplicate_drive_days_take_tasks_by_rows(spark, monkeypatch):
     found = quality.duplicate_drive_days(_rows(spark))
     assert found.rdd.getNumPartitions() == 12
     assert {tuple(row)[1:] for row in found.collect()} == {(f"S{n}", 2, 1, False) for n in range(0, 100, 5)}
+
+
+def test_repeated_rows_take_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    kept = quality.drop_repeated_rows(_rows(spark))
+    assert kept.rdd.getNumPartitions() == 12
+    assert sorted(row.serial_number for row in kept.collect()) == sorted(f"S{n}" for n in range(100))
