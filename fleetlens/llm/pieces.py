@@ -15,7 +15,6 @@ from collections.abc import Callable
 REMEMBERED_BYTES = 300 << 20
 _ENTRY = 190
 
-_WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
@@ -23,11 +22,16 @@ def cut(text: str) -> list[str]:
     """The pieces of a text, each under a short name: a piece ``" word"`` is
     named ``"word"``, one that starts with a line feed is named as it is, and any
     other has a space put before it."""
-    if _WIDE_SPACE.search(text):
+    # Only single spaces and line feeds, each between two words?
+    words = text.split()
+    gaps = len(words) - 1
+    if len(text) - sum(map(len, words)) != gaps or text.count(" ") + text.count("\n") != gaps:
         first, *rest = _CUT.split(text)
         return [" " + first, *map(named, rest)]
-    first, *rest = text.replace("\n", " \n").split(" ")
-    return [" " + first, *rest]
+    if "\n" in text:
+        words = text.replace("\n", " \n").split(" ")
+    words[0] = " " + words[0]
+    return words
 
 
 def spelled(name: str) -> str:
@@ -65,31 +69,30 @@ class PieceEncoder:
             self._before, self._known, self._size = self._known, {}, 0
         texts_cut = [cut(text) for text in texts]
         known = self._known
-        new = {name for names in texts_cut for name in names if name not in known}
+        new = set().union(*texts_cut).difference(known)
         self._learn(self._recall(new))
         return [b"".join(map(known.__getitem__, names)) for names in texts_cut]
 
     def _recall(self, names: set[str]) -> list[str]:
         """Takes over what was known before; returns the other names."""
         before = self._before
-        for name in names & before.keys():
-            self._keep(name, before[name])
-        return sorted(names - before.keys())
+        old = [name for name in names if name in before] if before else []
+        self._keep(old, [before[name] for name in old])
+        return list(names.difference(old))
 
-    def _keep(self, name: str, ids: bytes) -> None:
-        self._known[name] = ids
-        self._size += len(name) + len(ids) + _ENTRY
+    def _keep(self, names: list[str], ids: list[bytes]) -> None:
+        self._known.update(zip(names, ids))
+        self._size += sum(map(len, names)) + sum(map(len, ids)) + _ENTRY * len(names)
 
     def _learn(self, names: list[str]) -> None:
         if self._split is None:
-            for name, ids in zip(names, self._encode([spelled(name) for name in names])):
-                self._keep(name, ids)
+            self._keep(names, self._encode([spelled(name) for name in names]))
             return
-        split = {name: self._split(spelled(name)) for name in names}
-        words = {named(word) for parts in split.values() for word in parts} - self._known.keys()
-        words = self._recall(words)
-        for name, ids in zip(words, self._encode([spelled(name) for name in words])):
-            self._keep(name, ids)
-        for name, parts in split.items():
-            if name not in self._known:
-                self._keep(name, b"".join([self._known[named(word)] for word in parts]))
+        # A piece of nothing but a space and ASCII letters is one word.
+        whole = {name for name in names if name.isalpha() and name.isascii()}
+        split = {name: tuple(map(named, self._split(spelled(name)))) for name in names if name not in whole}
+        known = self._known
+        words = self._recall(whole.union(*split.values()).difference(known))
+        self._keep(words, self._encode([spelled(name) for name in words]))
+        joined = [name for name in split if name not in known]
+        self._keep(joined, [b"".join([known[part] for part in split[name]]) for name in joined])
