@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 # Bytes of remembered pieces per Python worker, with what Python itself needs for
 # an entry. It bounds memory only: a forgotten piece is encoded again.
-REMEMBERED_BYTES = 300 << 20
+REMEMBERED_BYTES = 150 << 20
 _ENTRY = 190
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
