@@ -37,6 +37,9 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{l}{n}]+|\s+(?!\S)|\s+"
 
 # Pairs of tokens whose merge a Python worker remembers. It bounds memory only.
 REMEMBERED_PAIRS = 400_000
+# Bytes of words whose merges are replayed together. Each takes about 150 bytes
+# of memory meanwhile.
+REPLAYED_BYTES = 1 << 18
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -110,6 +113,15 @@ class MergeReplay:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The token ids of every word, as packed 32-bit integers."""
+        encoded, start, size = [], 0, 0
+        for end, word in enumerate(words, 1):
+            size += len(word)
+            if size >= REPLAYED_BYTES or end == len(words):
+                encoded += self._replay(words[start:end])
+                start, size = end, 0
+        return encoded
+
+    def _replay(self, words: list[bytes]) -> list[bytes]:
         if not words:
             return []
         # All words lie end to end. ``joins[i]`` is the rank of the merge that

@@ -144,8 +144,10 @@ class _Scorer:
         self.ordinary, self.toxic, self.cut = _compressor(model.ordinary), _compressor(model.toxic), model.cut
         self.known: dict[str, bool] = {}
 
-    def hits(self, words: list[str]) -> int:
-        """How many words the toxic dictionary shortens by the model's cut."""
+    def count(self, text: str | None) -> tuple[int, int]:
+        """How many words of a text the toxic dictionary shortens by the model's
+        cut, and how many there are."""
+        words = _words(text)
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
@@ -154,7 +156,7 @@ class _Scorer:
             framed = _FRAME + window + _FRAME
             saved = _part_saved(len(self.ordinary.compress(framed)), len(self.toxic.compress(framed)), len(window))
             known[word] = saved >= self.cut
-        return sum(map(known.__getitem__, words))
+        return sum(map(known.__getitem__, words)), len(words)
 
 
 def _features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -226,18 +228,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic")
     return ToxicityModel(ordinary, toxic, cut, tuple(weights.tolist()), offset)
 
 
+def _scores(batches: Iterator[pa.Array], model: ToxicityModel) -> Iterator[pa.Array]:
+    scorer = _Scorer(model)
+    weights = np.array(model.weights)
+    for batch in batches:
+        # Text by text: the words of a whole batch take many times its memory.
+        counts = np.array([scorer.count(text.as_py()) for text in batch], dtype=int).reshape(-1, 2)
+        features = _features(counts[:, 0], counts[:, 1])
+        yield pa.array(1 / (1 + np.exp(-np.clip(features @ weights + model.offset, -30, 30))))
+
+
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The score (0 to 1, higher is likelier toxic) of a whole text. Null and
     empty texts are scored as texts of no words."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = _Scorer(model)
-        weights = np.array(model.weights)
-        for batch in batches:
-            texts = [_words(text.as_py()) for text in batch]
-            sizes = np.array([len(words) for words in texts], dtype=int)
-            features = _features(np.array([scorer.hits(words) for words in texts], dtype=int), sizes)
-            yield pa.array(1 / (1 + np.exp(-np.clip(features @ weights + model.offset, -30, 30))))
+        return _scores(batches, model)
 
     return score(text)
