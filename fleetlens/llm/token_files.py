@@ -45,10 +45,21 @@ BLOCK_DOCUMENTS = 4_096
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+# How byte-level vocabularies write the bytes that are no visible characters.
+_PLAIN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_WRITTEN = {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in _PLAIN)}
+
+
+def _is_latin(text: str) -> bool:
+    return text.isascii() or max(text) < "ɐ"
+
+
 def _words(piece: str) -> list[str]:
     """The words that byte-level vocabularies encode separately. Only Latin text is
     cut, because libraries differ in what they count as letters elsewhere."""
-    return _WORDS.findall(piece) if piece.isascii() or max(piece) < "ɐ" else [piece]
+    if piece.isascii() and piece[:1] == " " and piece[1:-1].isalpha() and not piece[-1].isalpha():
+        return [piece[:-1], piece[-1]]
+    return _WORDS.findall(piece) if _is_latin(piece) else [piece]
 
 
 @lru_cache(maxsize=1)
@@ -60,8 +71,18 @@ def text_encoder(tokenizer: str) -> PieceEncoder:
     library = Tokenizer.from_str(tokenizer)
     library.encode_special_tokens = True
 
+    merge = library.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        # The library's model takes a single word as it is; other text is cut by the library first.
+        if word.isascii() and word.isprintable():
+            return [token.id for token in merge(word.replace(" ", "Ġ"))]
+        if _is_latin(word):
+            return [token.id for token in merge(word.encode("utf-8").decode("latin-1").translate(_WRITTEN))]
+        return library.encode(word, add_special_tokens=False).ids
+
     def encode(words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in library.encode_batch_fast(words, add_special_tokens=False)]
+        return [array("I", ids_of(word)).tobytes() for word in words]
 
     return PieceEncoder(encode, _words)
 

@@ -1,6 +1,7 @@
 """Token files against the tokenizers library, read back in full and in part."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -57,3 +58,13 @@ def test_pieces_are_the_text(text):
     pieces = [spelled(name) for name in cut(text)]
     assert "".join(pieces) == text
     assert all(spelled(named(piece)) == piece for piece in pieces)
+
+
+def test_words_of_any_latin_characters_equal_the_library(tokenizer):
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    draw = random.Random(1)
+    letters = [*map(chr, range(0x250)), *" abcdeé,.1" * 20, "中", "ß"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 9))) for _ in range(5_000)]
+    ids = [np.frombuffer(found, dtype="<u4").tolist() for found in token_files.text_encoder(tokenizer)(texts)]
+    assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
