@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
+from fleetlens.scratch import release_unused
 
 HASHES = 32
 VALUE_BITS = 16
@@ -220,7 +221,7 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     can be reached over links. Null, empty and blank texts link with nothing.
     Keys must not be null; rows that repeat a key are one document.
     """
-    similarity = percent / 100
+    similarity, spark = percent / 100, documents.sparkSession
     texts = documents.select(F.col(key).alias("id"), "text")
     sets = texts.select("id", shingle_profile("text", words).alias("p")).select("id", "p.*").checkpoint()
     with_words = sets.where("n > 0")
@@ -230,12 +231,16 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     entries = several.select("id", F.explode(_index_keys("signature", most_different(HASHES, similarity))).alias("entry"))
     first = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last").checkpoint()
     entries = entries.join(first, "entry").select("entry", "id", "a").checkpoint()
+    del first
+    release_unused(spark)
     sketches = several.select("id", "n", *_SKETCH)
     # Most texts share no entry. The others are picked once, so that later steps
     # do not shuffle the whole corpus again.
     texts = texts.join(entries.select("id").distinct(), "id", "left_semi").checkpoint()
+    release_unused(spark)
     nearest = _nearest(entries, sketches, similarity).checkpoint()
     links = _confirm(nearest, texts, words, percent).checkpoint()
+    release_unused(spark)
     groups = connected_components(links)
 
     # Entries whose members are still in different groups: one more comparison
@@ -247,6 +252,7 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     typical = entries.join(sketches.select("id", "rare"), "id").groupBy("entry").agg(F.min_by("id", F.struct("rare", "id")).alias("a"))
     nearest = _nearest(entries.join(typical, "entry"), sketches, similarity).checkpoint()
     links = links.union(_confirm(nearest, texts, words, percent)).checkpoint()
+    release_unused(spark)
     groups = connected_components(links)
 
     # Then every pair that is still in different groups and can be similar.
@@ -257,7 +263,9 @@ def near_duplicate_groups(documents: DataFrame, words: int, percent: int, key: s
     pairs = _meet(over_rare, "shingle", plausible).union(
         _meet(over_entries, "entry", plausible & _can_share("x", "y", similarity))
     ).distinct().checkpoint()
+    release_unused(spark)
     groups = connected_components(links.union(_confirm(pairs, texts, words, percent)))
+    release_unused(spark)
 
     members = sets.join(classes, ["set_id", "n"], "left").withColumn("class_id", F.coalesce("class_id", "id"))
     return members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(

@@ -1,11 +1,16 @@
-"""Memory that a Python worker takes for many texts at once."""
+"""Memory that a Python worker takes for many texts at once, and disk that many
+steps take together."""
 
+import os
+import re
+import time
 import tracemalloc
 
 import pyarrow as pa
 
 from fleetlens.llm import toxicity
 from fleetlens.llm.byte_bpe import MergeReplay
+from fleetlens.llm.near_duplicates import near_duplicate_groups
 
 
 def _peak_mb(work):
@@ -29,3 +34,21 @@ def test_new_words_are_merged_in_blocks():
     encoded = []
     assert _peak_mb(lambda: encoded.extend(MergeReplay(ranks).encode(words))) < 90
     assert encoded == [b"".join(n.to_bytes(4, "little") for n in (257, *word[3:])) for word in words]
+
+
+def _shuffles_on_disk(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = [name for top in folders for _, _, names in os.walk(top) for name in names]
+    return {int(found[1]) for found in map(re.compile(r"shuffle_(\d+)_.*data").match, files) if found}
+
+
+def test_steps_of_deduplication_do_not_pile_up_on_disk(spark):
+    rows = [(n, " ".join(f"word{n // 2 * 7 + k}" for k in range(60)) + f" end{n}") for n in range(60)]
+    before = max(_shuffles_on_disk(spark), default=-1)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    last = max(_shuffles_on_disk(spark))
+    assert groups.where("doc_id <> component_id").count() == 30
+    for _ in range(50):
+        if left := len([shuffle for shuffle in _shuffles_on_disk(spark) if before < shuffle <= last]):
+            time.sleep(0.1)
+    assert left < 10
