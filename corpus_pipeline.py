@@ -17,6 +17,10 @@ from fleetlens.scratch import work_dir
 from fleetlens.session import ship_package
 from fleetlens.sources.tables import table
 
+# Encoded pieces that a Python worker remembers. The executors still hold memory
+# from the stages before, so this is less than where texts are only encoded.
+REMEMBERED_BYTES = 50 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
@@ -45,7 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    bpe = vocabulary(spark)
+    bpe = vocabulary(spark, remembered=REMEMBERED_BYTES)
     encoded = docs.select("doc_id", "lang", "source", bpe.encode("text").alias("token_ids"))
     return encoded.withColumns({
         "n_tokens": F.size("token_ids").cast("long"),

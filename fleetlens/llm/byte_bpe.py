@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.pieces import PieceEncoder
+from fleetlens.llm.pieces import REMEMBERED_BYTES, PieceEncoder
 
 # The published split pattern of the rank files; L and N stand for the classes
 # of letters and numbers.
@@ -39,7 +39,10 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{l}{n}]+|\s+(?!\S)|\s+"
 REMEMBERED_PAIRS = 400_000
 # Bytes of words whose merges are replayed together. Each takes about 150 bytes
 # of memory meanwhile.
-REPLAYED_BYTES = 1 << 18
+REPLAYED_BYTES = 1 << 17
+# Rows that are encoded or decoded and handed on together. Token ids take several
+# times the memory of their text.
+ROWS_AT_ONCE = 500
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -199,10 +202,17 @@ class MergeReplay:
         return [packed[a:b] for a, b in zip([0, *upto], upto)]
 
 
-def _text_encoder(ranks: dict[bytes, int], unlike: dict[str, str]) -> PieceEncoder:
+def _text_encoder(ranks: dict[bytes, int], unlike: dict[str, str], remembered: int = REMEMBERED_BYTES) -> PieceEncoder:
     """Encodes texts by replaying the merges over words not seen before."""
     replay = MergeReplay(ranks)
-    return PieceEncoder(lambda words: replay.encode([word.encode("utf-8") for word in words]), _Splitter(unlike).words)
+    return PieceEncoder(lambda words: replay.encode([word.encode("utf-8") for word in words]), _Splitter(unlike).words, remembered)
+
+
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, at most ``ROWS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 # One encoder per Python worker and rank file, so that what it remembers
@@ -217,28 +227,28 @@ class ByteBpe:
     >>> documents.select("doc_id", bpe.encode("text").alias("ids"))
 
     Null texts encode to an empty list and null id lists decode to empty
-    bytes.
+    bytes. Every Python worker remembers up to ``remembered`` bytes of encoded
+    pieces: less of it takes less memory and more time.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str):
+    def __init__(self, spark: SparkSession, rank_file: str, remembered: int = REMEMBERED_BYTES):
+        self._remembered = remembered
         self._ranks: Broadcast = spark.sparkContext.broadcast(load_ranks(rank_file))
         self._unlike = _unlike_tiktoken()
 
     def encode(self, text: Column | str) -> Column:
         """The token ids (array<int>) of a text column."""
-        shared, unlike = self._ranks, self._unlike
+        shared, unlike, remembered = self._ranks, self._unlike, self._remembered
 
         @F.arrow_udf("array<int>")
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            key = hash(tuple(sorted(unlike.items()))) ^ len(shared.value) ^ hash(tuple(shared.value)[-1000:])
+            key = remembered ^ hash(tuple(sorted(unlike.items()))) ^ len(shared.value) ^ hash(tuple(shared.value)[-1000:])
             if key not in _ENCODERS:
                 _ENCODERS.clear()
-                _ENCODERS[key] = _text_encoder(shared.value, unlike)
+                _ENCODERS[key] = _text_encoder(shared.value, unlike, remembered)
             encoder = _ENCODERS[key]
-            for batch in batches:
-                rows = []
-                for start in range(0, len(batch), 1000):
-                    rows.extend(encoder([text or "" for text in batch[start:start + 1000].to_pylist()]))
+            for batch in _in_parts(batches):
+                rows = encoder([text or "" for text in batch.to_pylist()])
                 offsets = np.zeros(len(rows) + 1, dtype=np.int64)
                 np.cumsum([len(row) // 4 for row in rows], out=offsets[1:])
                 values = pa.array(np.frombuffer(b"".join(rows), dtype=np.int32))
@@ -256,7 +266,7 @@ class ByteBpe:
             for token, rank in shared.value.items():
                 tokens[rank] = token
             table = pa.array(tokens, type=pa.large_binary())
-            for batch in batches:
+            for batch in _in_parts(batches):
                 rows = batch.fill_null([]) if batch.null_count else batch
                 found = table.take(rows.flatten())
                 # The text of a row runs from its first token to its last.

@@ -34,9 +34,9 @@ def _sha256(column: Column) -> Column:
     return F.sha2(column, 256)
 
 
-def vocabulary(spark: SparkSession) -> ByteBpe:
+def vocabulary(spark: SparkSession, **settings: int) -> ByteBpe:
     """The multilingual 50k vocabulary in the folder TOKENIZER_DIR."""
-    return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), **settings)
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,19 +53,22 @@ class PieceEncoder:
 
     ``split`` cuts a piece into the words that the vocabulary encodes separately,
     and ``encode`` turns distinct words into packed 32-bit token ids. Without
-    ``split`` each piece is one word.
+    ``split`` each piece is one word. ``remembered`` bounds the bytes of what it
+    remembers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: Callable[[str], list[str]] | None = None):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: Callable[[str], list[str]] | None = None,
+                 remembered: int = REMEMBERED_BYTES):
         self._encode = encode
         self._split = split
+        self._remembered = remembered
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
         self._size = 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as packed 32-bit integers."""
-        if self._size > REMEMBERED_BYTES // 2:
+        if self._size > self._remembered // 2:
             self._before, self._known, self._size = self._known, {}, 0
         texts_cut = [cut(text) for text in texts]
         known = self._known

@@ -8,7 +8,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from fleetlens.llm import toxicity
+from fleetlens.llm import byte_bpe, toxicity
 from fleetlens.llm.byte_bpe import MergeReplay
 from fleetlens.llm.near_duplicates import near_duplicate_groups
 
@@ -36,6 +36,13 @@ def test_new_words_are_merged_in_blocks():
     assert encoded == [b"".join(n.to_bytes(4, "little") for n in (257, *word[3:])) for word in words]
 
 
+def test_token_ids_are_handed_on_in_parts():
+    batches = iter([pa.array(["a"] * 1_201), pa.array([], pa.string()), pa.array(["b", None])])
+    parts = [part.to_pylist() for part in byte_bpe._in_parts(batches)]
+    assert max(map(len, parts)) <= byte_bpe.ROWS_AT_ONCE
+    assert sum(parts, []) == ["a"] * 1_201 + ["b", None]
+
+
 def _shuffles_on_disk(spark):
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     files = [name for top in folders for _, _, names in os.walk(top) for name in names]
