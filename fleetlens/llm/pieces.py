@@ -9,6 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of remembered pieces per Python worker, with what Python itself needs for
 # an entry. It bounds memory only: a forgotten piece is encoded again.
@@ -16,22 +21,47 @@ REMEMBERED_BYTES = 150 << 20
 _ENTRY = 190
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
+# Stands between pieces while Arrow cuts texts; seldom part of one.
+_MARK = "\x1f"
+# ASCII punctuation that ends a piece, after a letter or digit.
+_SIGNS = r"[!-/:-@\[-`{-~]"
+_END = re.compile(rf"{_SIGNS}(?<=[A-Za-z0-9].){_SIGNS}*(?={_MARK}|\Z)")
+
+
+def _is_plain(text: str) -> bool:
+    """Whether there are only single spaces and line feeds, each between two words."""
+    words = text.split()
+    gaps = len(words) - 1
+    return len(text) - sum(map(len, words)) == gaps == text.count(" ") + text.count("\n")
 
 
 def cut(text: str) -> list[str]:
     """The pieces of a text, each under a short name: a piece ``" word"`` is
     named ``"word"``, one that starts with a line feed is named as it is, and any
     other has a space put before it."""
-    # Only single spaces and line feeds, each between two words?
-    words = text.split()
-    gaps = len(words) - 1
-    if len(text) - sum(map(len, words)) != gaps or text.count(" ") + text.count("\n") != gaps:
-        first, *rest = _CUT.split(text)
-        return [" " + first, *map(named, rest)]
-    if "\n" in text:
-        words = text.replace("\n", " \n").split(" ")
-    words[0] = " " + words[0]
-    return words
+    if _is_plain(text):
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return [" " + first, *rest]
+    first, *rest = _CUT.split(text)
+    return [" " + first, *map(named, rest)]
+
+
+def _marked(text: str) -> str:
+    """The pieces of :func:`cut` with marks between them."""
+    if _is_plain(text):
+        return " " + text.replace("\n", " \n").replace(" ", _MARK)
+    return _MARK.join(cut(text))
+
+
+def cut_all(texts: list[str], punctuation: bool = False) -> pa.Array:
+    """The pieces of every text, named as by :func:`cut`, as an array of lists. With
+    ``punctuation``, that at the end of a piece is a piece of its own."""
+    if any(_MARK in text for text in texts):
+        return pa.array([cut(text) for text in texts], pa.list_(pa.large_string()))
+    marked = [_marked(text) for text in texts]
+    if punctuation:
+        marked = [_END.sub(rf"{_MARK} \g<0>", text) for text in marked]
+    return pc.split_pattern(pa.array(marked, pa.large_string()), _MARK)
 
 
 def spelled(name: str) -> str:
@@ -54,12 +84,14 @@ class PieceEncoder:
     ``split`` cuts a piece into the words that the vocabulary encodes separately,
     and ``encode`` turns distinct words into packed 32-bit token ids. Without
     ``split`` each piece is one word. ``remembered`` bounds the bytes of what it
-    remembers.
+    remembers. ``punctuation`` says that the vocabulary never joins a letter or digit
+    to punctuation after it, so fewer different pieces are left.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], split: Callable[[str], list[str]] | None = None,
-                 remembered: int = REMEMBERED_BYTES):
+                 remembered: int = REMEMBERED_BYTES, punctuation: bool = False):
         self._encode = encode
+        self._punctuation = punctuation
         self._split = split
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
@@ -70,11 +102,21 @@ class PieceEncoder:
         """The ids of each text, as packed 32-bit integers."""
         if self._size > self._remembered // 2:
             self._before, self._known, self._size = self._known, {}, 0
-        texts_cut = [cut(text) for text in texts]
         known = self._known
-        new = set().union(*texts_cut).difference(known)
-        self._learn(self._recall(new))
-        return [b"".join(map(known.__getitem__, names)) for names in texts_cut]
+        # Arrow finds the distinct pieces and puts their ids together, so that Python
+        # does not look up every piece of every text.
+        pieces = cut_all(texts, self._punctuation)
+        coded = pieces.flatten().dictionary_encode()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(known.get, names))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        self._learn(self._recall({names[place] for place in new}))
+        for place in new:
+            found[place] = known[names[place]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, starts, packed = ids.buffers()
+        places = np.frombuffer(starts, np.int64)[pieces.offsets.to_numpy()].tolist()
+        return [packed[start:end].to_pybytes() for start, end in pairwise(places)]
 
     def _recall(self, names: set[str]) -> list[str]:
         """Takes over what was known before; returns the other names."""

@@ -84,7 +84,7 @@ def text_encoder(tokenizer: str) -> PieceEncoder:
     def encode(words: list[str]) -> list[bytes]:
         return [array("I", ids_of(word)).tobytes() for word in words]
 
-    return PieceEncoder(encode, _words)
+    return PieceEncoder(encode, _words, punctuation=True)
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str, key: str = "doc_id") -> bytes:
